@@ -7,17 +7,28 @@ into a fresh folder below the session's shared checkpoint folder first.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.functions.clean import (
     canonical_uuid, clean_decimal, clean_integer, clean_rating, extract_price, is_valid_uuid,
-    parse_event_time,
+    narrow_int, parse_event_time,
 )
+from storeline import model
 from storeline.operators import entities as E
+from storeline.operators import history as H
+from storeline.operators import integrity as I
 from storeline.operators.ids import assign_ids
+from storeline.plans import activity as A
 from storeline.plans import marts as M
+from storeline.plans import profile as P
+from storeline.plans import warehouse as W
+from storeline.session import fresh_dir
 from storeline.sources.feeds import load_feeds, read_table
+from storeline.sources.storage import TableStore
+from storeline.sources.storage import time_range_scan as time_range_read
 
 
 # ------------------------------------------------------------ shared steps
@@ -147,7 +158,7 @@ def build_product_variants(spark: SparkSession, root: str) -> DataFrame:
     return E.build_product_variants(build_products(spark, root))
 
 
-def assign_ids_job(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
+def assign_activity_ids(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
     """Every dated activity row with a dense, repeatable id from ``start``."""
     events = E.activity_events(read_table(spark, root, "activity_feed"))
     return assign_ids(events, ["purchase_date", "customer_id", "product_id", "product_id_raw", "interaction_type"],
@@ -246,3 +257,141 @@ def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return M.cohort_retention(_transactions(spark, root)[3])
+
+
+# ------------------------------------------------------------ activity feed analyses
+
+def duplicate_activity_lines(spark: SparkSession, root: str) -> DataFrame:
+    return A.duplicate_activity_lines(read_table(spark, root, "activity_feed"))
+
+
+def late_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    return A.late_activity_report(read_table(spark, root, "activity_feed"))
+
+
+def repeat_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return A.repeat_purchases(read_table(spark, root, "activity_feed"))
+
+
+def funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return A.funnel_conversion(read_table(spark, root, "activity_feed"))
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return A.user_sessions(read_table(spark, root, "activity_feed"))
+
+
+# ------------------------------------------------------------ integrity and profiles
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    f = load_feeds(spark, root)
+    return I.duplicate_keys(f.customer, f.product)
+
+
+def null_keys(spark: SparkSession, root: str) -> DataFrame:
+    f, customers, products = _customers_products(spark, root)
+    joined = E.joined_activity(f.activity, f.customer, customers, products)
+    return I.null_keys(f.customer, f.product, joined)
+
+
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    f, customers, products = _customers_products(spark, root)
+    joined = E.joined_activity(f.activity, f.customer, customers, products).checkpoint(eager=True)
+    transactions, _ = E.transactions_from(joined)
+    return I.orphan_rows(joined, customers, products, transactions, E.build_product_variants(products),
+                         E.build_discounts(transactions))
+
+
+def overlong_values(spark: SparkSession, root: str) -> DataFrame:
+    return I.overlong_values(load_feeds(spark, root).by_name())
+
+
+def reject_report(spark: SparkSession, root: str) -> DataFrame:
+    f = load_feeds(spark, root)
+    return E.build_warehouse(f.customer, f.product, f.activity).rejects
+
+
+def feed_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    return P.feed_quality_profile(load_feeds(spark, root).by_name())
+
+
+def variant_profile(spark: SparkSession, root: str) -> DataFrame:
+    return P.variant_profile(E.build_product_variants(build_products(spark, root)))
+
+
+# ------------------------------------------------------------ history and merges
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    return H.customer_history(read_table(spark, root, "customer_feed"))
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return H.product_price_history(read_table(spark, root, "product_feed"))
+
+
+def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
+    rows, _ = H.valid_customer_rows(read_table(spark, root, "customer_feed"))
+    return H.upsert_latest(None, rows, ["customer_id"], list(model.CUSTOMERS.columns))
+
+
+def upsert_products(spark: SparkSession, root: str) -> DataFrame:
+    rows, _ = H.valid_product_rows(read_table(spark, root, "product_feed"))
+    return H.upsert_latest(None, rows, ["product_id"], list(model.PRODUCTS.columns))
+
+
+# ------------------------------------------------------------ stored warehouse
+
+def loaded_store(spark: SparkSession, root: str) -> TableStore:
+    """A fresh store below the shared folder holding the load of the feeds at ``root``."""
+    store = TableStore(spark, fresh_dir(spark, "warehouse"))
+    W.load_warehouse(spark, load_feeds(spark, root), store.root)
+    return store
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feeds into a fresh store; rows written and rejected per table."""
+    return W.load_warehouse(spark, load_feeds(spark, root), fresh_dir(spark, "warehouse"))
+
+
+def resume_load(spark: SparkSession, root: str) -> DataFrame:
+    """A load stopped after three tables (the fourth written, not published), then run again."""
+    out = fresh_dir(spark, "warehouse")
+    feeds = load_feeds(spark, root)
+    try:
+        W.load_warehouse(spark, feeds, out, interrupt_after=3)
+    except W.LoadInterrupted:
+        pass
+    return W.resume_load(spark, feeds, out)
+
+
+def quarter_partition_write(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions stored under quarter periods, read back: rows and time span per period."""
+    store = TableStore(spark, fresh_dir(spark, "quarters"))
+    W.store_transactions(store, build_transactions(spark, root))
+    return W.quarter_partition_report(store)
+
+
+def time_range_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Stored transactions from 2023-05-15 up to 2023-08-01, reading only the periods that hold them."""
+    store = TableStore(spark, fresh_dir(spark, "quarters"))
+    W.store_transactions(store, build_transactions(spark, root))
+    return time_range_read(store, dt.datetime(2023, 5, 15), dt.datetime(2023, 8, 1))
+
+
+def refresh_sales_views(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild both stored sales views of a loaded warehouse: rows and total count per view."""
+    return W.refresh_sales_views(loaded_store(spark, root))
+
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every key, NULL, orphan and length rule checked on the stored tables."""
+    return I.audit(W.stored_tables(loaded_store(spark, root)))
+
+
+def customer_product_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of the (customer, product) pairs in the lookup requests, each once."""
+    transactions = build_transactions(spark, root)
+    pairs = read_table(spark, root, "lookup_pairs").select(
+        narrow_int("customer_id").alias("customer_id"), canonical_uuid("product_id").alias("product_id"))
+    return (transactions.join(pairs.dropna().distinct(), ["customer_id", "product_id"], "left_semi")
+            .select(*model.TRANSACTIONS.columns))

@@ -87,7 +87,7 @@ def build_customers(customer_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     typed = typed_customers(customer_feed).withColumn("_reason", customer_rule())
     cols = model.CUSTOMERS.columns
     bad = _rejects(typed.where(F.col("_reason").isNotNull()), "customers", "customer_feed",
-                   "_reason", "_source_key")
+                   F.col("_reason"), "_source_key")
     candidates = _fit_all(typed.where(F.col("_reason").isNull()).select(*cols), model.CUSTOMERS.limits)
     kept, dropped = keep_first(candidates, ["customer_id"], cols)
     dup = _rejects(dropped, "customers", "customer_feed", "duplicate_key", "customer_id")
@@ -125,7 +125,7 @@ def build_products(product_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     typed = typed_products(product_feed).withColumn("_reason", product_rule())
     cols = model.PRODUCTS.columns
     bad = _rejects(typed.where(F.col("_reason").isNotNull()), "products", "product_feed",
-                   "_reason", "_source_key")
+                   F.col("_reason"), "_source_key")
     candidates = _fit_all(typed.where(F.col("_reason").isNull()).select(*cols, "_source_key"),
                           model.PRODUCTS.limits)
     kept, dropped = keep_first(candidates, ["product_id"], cols + ["_source_key"])
@@ -255,7 +255,7 @@ def transactions_from(joined: DataFrame, start: int | Column = 1) -> tuple[DataF
     """Accepted transactions, numbered densely from ``start``, and the refused joined rows."""
     marked = joined.withColumn("_reason", transaction_rule())
     rejects = _rejects(marked.where(F.col("_reason").isNotNull()), "transactions", "activity_feed",
-                       "_reason", "_source_key")
+                       F.col("_reason"), "_source_key")
     ok = _fit_all(marked.where(F.col("_reason").isNull()).select(*TRANSACTION_ORDER), model.TRANSACTIONS.limits)
     numbered = assign_ids(ok, TRANSACTION_ORDER, "transaction_id", start)
     return numbered.select(*model.TRANSACTIONS.columns), rejects
@@ -265,7 +265,7 @@ def interactions_from(joined: DataFrame, start: int | Column = 1) -> tuple[DataF
     """Accepted interactions (the payment method as type), numbered densely, and refused rows."""
     marked = joined.withColumn("_reason", interaction_rule())
     rejects = _rejects(marked.where(F.col("_reason").isNotNull()), "interactions", "activity_feed",
-                       "_reason", "_source_key")
+                       F.col("_reason"), "_source_key")
     ok = marked.where(F.col("_reason").isNull()).select(
         F.col("purchase_date").alias("timestamp"), F.col("customer_id").alias("user_id"), "product_id",
         fit_length("payment_method", model.INTERACTIONS.limits["interaction_type"]).alias("interaction_type"))

@@ -16,6 +16,7 @@ from storeline import model
 from storeline.functions.text import place_key
 from storeline.operators.dedup import ntz_micros
 from storeline.operators.ids import assign_ids
+from storeline.sources.storage import period_column
 
 REVENUE = "decimal(20,2)"
 
@@ -182,19 +183,9 @@ def product_sales_over_time(transactions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sales"), F.sum("purchase_amount_usd").cast(REVENUE).alias("revenue"))
 
 
-def period_of(c) -> "F.Column":
-    """The storage period of a purchase time: a 2023 quarter, else the catch-all."""
-    ts = F.col(c) if isinstance(c, str) else c
-    out = None
-    for name, lo, hi in model.QUARTERS:
-        cond = (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
-        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
-    return out.otherwise(F.lit(model.DEFAULT_PERIOD))
-
-
 def sales_cube(transactions: DataFrame) -> DataFrame:
     """Sales and revenue for all eight groupings of (period, payment method, shipping type)."""
-    t = transactions.withColumn("period", period_of("purchase_date"))
+    t = transactions.withColumn("period", period_column("purchase_date"))
     return (t.cube("period", "payment_method", "shipping_type")
             .agg(F.grouping_id("period", "payment_method", "shipping_type").cast("int").alias("grouping_mask"),
                  F.count(F.lit(1)).alias("sales"), F.sum("purchase_amount_usd").cast(REVENUE).alias("revenue"))
