@@ -20,8 +20,12 @@ from storeline import model
 from storeline.operators import entities as E
 from storeline.operators import history as H
 from storeline.operators import integrity as I
+from storeline.operators import keys as K
 from storeline.operators.ids import assign_ids
 from storeline.plans import activity as A
+from storeline.plans import estimates as X
+from storeline.plans import key_requests as KR
+from storeline.plans import learning as L
 from storeline.plans import marts as M
 from storeline.plans import profile as P
 from storeline.plans import warehouse as W
@@ -395,3 +399,61 @@ def customer_product_lookup(spark: SparkSession, root: str) -> DataFrame:
         narrow_int("customer_id").alias("customer_id"), canonical_uuid("product_id").alias("product_id"))
     return (transactions.join(pairs.dropna().distinct(), ["customer_id", "product_id"], "left_semi")
             .select(*model.TRANSACTIONS.columns))
+
+
+# ------------------------------------------------------------ key requests
+
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Delete requests on a freshly loaded warehouse, as its references allow."""
+    return KR.cascade_delete(loaded_store(spark, root), read_table(spark, root, "key_requests"))
+
+
+def cascade_update(spark: SparkSession, root: str) -> DataFrame:
+    """Re-key requests on a freshly loaded warehouse, where nothing blocks them."""
+    return KR.cascade_update(loaded_store(spark, root), read_table(spark, root, "key_requests"))
+
+
+def apply_key_requests(spark: SparkSession, root: str) -> DataFrame:
+    """All key requests in order with every child following; rows per table afterwards."""
+    return KR.apply_key_requests(loaded_store(spark, root), read_table(spark, root, "key_requests"))
+
+
+def blocking_references(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and products that interactions or variants refer to, with those counts."""
+    return KR.blocking_references(loaded_store(spark, root))
+
+
+def rekey_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Final key of every re-keyed key, following chains of requests; cycles flagged."""
+    return K.rekey_chains(read_table(spark, root, "key_requests"))
+
+
+# ------------------------------------------------------------ estimates and learned jobs
+
+def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_distinct_users(read_table(spark, root, "activity_feed"))
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_amount_quantiles(build_transactions(spark, root))
+
+
+def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
+    return X.heavy_products(read_table(spark, root, "activity_feed"))
+
+
+def market_basket_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return X.market_basket_pairs(build_transactions(spark, root))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return L.customer_segments(M.rfm_scores(build_transactions(spark, root)))
+
+
+def subscription_propensity(spark: SparkSession, root: str) -> DataFrame:
+    f = load_feeds(spark, root)
+    return L.subscription_propensity(build_customers(spark, root), customer_360(spark, root), f.activity)
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return L.product_recommendations(read_table(spark, root, "activity_feed"), build_products(spark, root))
