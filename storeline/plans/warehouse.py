@@ -27,6 +27,7 @@ from storeline.sources.feeds import Feeds
 from storeline.sources.storage import Segment, TableStore, with_period
 
 REJECTS = "rejects"
+DELIVERIES = "deliveries"
 VERSION = "1"
 
 
@@ -39,6 +40,7 @@ def run_key(spark: SparkSession, feeds: Feeds, settings: dict | None = None) ->
     from storeline.session import hadoop_fs
     parts = [VERSION, json.dumps(settings or {}, sort_keys=True)]
     for name, df in sorted(feeds.by_name().items()):
+        parts.append(f"{name}|plan|{df.semanticHash()}")
         for path in sorted(df.inputFiles()):
             fs, hpath = hadoop_fs(spark, path)
             st = fs.getFileStatus(hpath)
@@ -59,7 +61,8 @@ def _write(store: TableStore, name: str, df: DataFrame, key: str, partitioned: b
     return TableStore.entry_of([seg], _schema_json(df), run=key)
 
 
-def load_warehouse(spark: SparkSession, feeds: Feeds, out: str, interrupt_after: int | None = None) -> DataFrame:
+def load_warehouse(spark: SparkSession, feeds: Feeds, out: str, interrupt_after: int | None = None,
+                   settings: dict | None = None) -> DataFrame:
     """Load the feeds into the store at ``out`` and report rows written and rejected per table.
 
     ``interrupt_after`` stops the load after that many tables have been
@@ -67,16 +70,18 @@ def load_warehouse(spark: SparkSession, feeds: Feeds, out: str, interrupt_after:
     rehearsal of a crash); run the load again to finish it.
     """
     store = TableStore(spark, out)
-    key = run_key(spark, feeds)
+    key = run_key(spark, feeds, settings)
     done = {n for n, e in store.manifest()["tables"].items() if e.get("run") == key}
 
     wh = E.build_warehouse(feeds.customer, feeds.product, feeds.activity)
     frames = wh.tables()
     published = 0
-    for name in [REJECTS] + [t.name for t in model.TABLES]:
+    frames[REJECTS] = wh.rejects
+    frames[DELIVERIES] = delivered(feeds.activity)
+    for name in [REJECTS, DELIVERIES] + [t.name for t in model.TABLES]:
         if name in done:
             continue
-        df = wh.rejects if name == REJECTS else frames[name]
+        df = frames[name]
         if name == "discounts":
             # Discounts come from the transactions this run stored.
             df = E.build_discounts(store.read("transactions"))
@@ -151,3 +156,103 @@ def store_transactions(store: TableStore, transactions: DataFrame, run: str | No
     seg: Segment = store.stage("transactions", stored, partition_by="period",
                                sort_within=("product_id", "purchase_date"))
     store.publish({"transactions": TableStore.entry_of([seg], _schema_json(stored), run=run)})
+
+
+def delivered(activity_feed: DataFrame) -> DataFrame:
+    """The deliveries (file and arrival time) an activity feed holds."""
+    return activity_feed.select("source_file", "delivered_at").distinct()
+
+
+def _max_id(store: TableStore, table: str, col: str) -> int:
+    top = store.read(table).agg(F.max(col).alias("m")).first()["m"]
+    return int(top or 0)
+
+
+def append_activity(store: TableStore, customer_feed: DataFrame, activity: DataFrame) -> DataFrame:
+    """Append a later activity delivery to a stored warehouse; report the sales-view changes.
+
+    Deliveries (source_file, delivered_at) already stored are skipped, so
+    appending the same delivery twice changes nothing. New transactions and
+    interactions are numbered after the stored maximum by the usual order;
+    discounts come from the new transactions only. The new segments, the
+    delivery list and both updated views are published in one switch.
+    """
+    fresh = activity.join(store.read(DELIVERIES), ["source_file", "delivered_at"], "left_anti")
+    fresh = fresh.checkpoint(eager=True)
+    if fresh.isEmpty():
+        return view_report(store).select("view_name", F.lit(0).cast("bigint").alias("rows_changed"),
+                                         "row_count", "total_count")
+    tables = stored_tables(store)
+    joined = E.joined_activity(fresh, customer_feed, tables["customers"], tables["products"]).checkpoint(eager=True)
+    transactions, t_rej = E.transactions_from(joined, start=_max_id(store, "transactions", "transaction_id") + 1)
+    interactions, i_rej = E.interactions_from(joined, start=_max_id(store, "interactions", "interaction_id") + 1)
+    transactions = transactions.checkpoint(eager=True)
+    rejects = E.undated_rejects(fresh).unionByName(t_rej).unionByName(i_rej)
+    additions = {
+        "transactions": with_period(transactions),
+        "interactions": interactions,
+        "discounts": E.build_discounts(transactions),
+        REJECTS: rejects,
+        DELIVERIES: delivered(fresh),
+    }
+    entries = {}
+    for name, df in additions.items():
+        part = "period" if name == "transactions" else None
+        seg = store.stage(name, df, partition_by=part,
+                          sort_within=("product_id", "purchase_date") if part else ())
+        entry = dict(store.entry(name))
+        entry["segments"] = entry["segments"] + [{"path": seg.path, "partition_by": seg.partition_by}]
+        entries[name] = entry
+    views, report = incremental_views(store, transactions, tables["customers"], tables["products"])
+    entries.update(views)
+    store.publish(entries)
+    return report
+
+
+def incremental_views(store: TableStore, new_transactions: DataFrame, customers: DataFrame,
+                      products: DataFrame) -> tuple[dict[str, dict], DataFrame]:
+    """Both sales views updated from new transactions alone: new snapshot entries and a change report.
+
+    Each view row is (old row) + (aggregate of the new rows for its key);
+    revenue sums skip NULLs, so a side with none leaves the other as it is.
+    """
+    def add(a, b):
+        return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+
+    new_p = new_transactions.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("d_sales"), F.sum("purchase_amount_usd").alias("d_rev"))
+    new_p = new_p.join(products.select("product_id", "product_name", "brand_name", "category"), "product_id")
+    old_p = store.read("top_selling_products")
+    top = (old_p.join(new_p, ["product_id"], "full")
+           .select("product_id",
+                   F.coalesce(old_p["product_name"], new_p["product_name"]).alias("product_name"),
+                   F.coalesce(old_p["brand_name"], new_p["brand_name"]).alias("brand_name"),
+                   F.coalesce(old_p["category"], new_p["category"]).alias("category"),
+                   (F.coalesce("total_sales", F.lit(0)) + F.coalesce("d_sales", F.lit(0))).alias("total_sales"),
+                   add(F.col("total_revenue"), F.col("d_rev")).cast("decimal(20,2)").alias("total_revenue"),
+                   F.col("d_sales").isNotNull().alias("_changed")))
+    new_c = new_transactions.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("d_n"), F.sum("purchase_amount_usd").alias("d_spent"))
+    new_c = new_c.join(customers.select("customer_id", "age", "gender", "location", "review_rating"), "customer_id")
+    old_c = store.read("customer_sales_summary")
+    summ = (old_c.join(new_c, ["customer_id"], "full")
+            .select("customer_id", F.coalesce(old_c["age"], new_c["age"]).alias("age"),
+                    F.coalesce(old_c["gender"], new_c["gender"]).alias("gender"),
+                    F.coalesce(old_c["location"], new_c["location"]).alias("location"),
+                    (F.coalesce("total_transactions", F.lit(0)) + F.coalesce("d_n", F.lit(0))).alias(
+                        "total_transactions"),
+                    add(F.col("total_spent"), F.col("d_spent")).cast("decimal(20,2)").alias("total_spent"),
+                    F.coalesce("avg_review_rating", "review_rating").alias("avg_review_rating"),
+                    F.col("d_n").isNotNull().alias("_changed")))
+    entries, reports = {}, []
+    for name, df, total in (("top_selling_products", top, "total_sales"),
+                            ("customer_sales_summary", summ, "total_transactions")):
+        df = df.checkpoint(eager=True)
+        body = df.drop("_changed")
+        seg = store.stage(name, body)
+        entries[name] = TableStore.entry_of([seg], _schema_json(body))
+        reports.append(df.agg(F.count(F.when(F.col("_changed"), 1)).alias("rows_changed"),
+                              F.count(F.lit(1)).alias("row_count"),
+                              F.sum(total).cast("bigint").alias("total_count"))
+                       .select(F.lit(name).alias("view_name"), "rows_changed", "row_count", "total_count"))
+    return entries, reports[0].unionByName(reports[1])
