@@ -6,6 +6,7 @@ descriptions, so a rule is stated once.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -32,13 +33,29 @@ class TableSpec:
         return [f.name for f in self.schema.fields]
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "int": T.IntegerType(), "bigint": T.LongType(), "string": T.StringType(), "double": T.DoubleType(),
+    "boolean": T.BooleanType(), "timestamp_ntz": T.TimestampNTZType(), "date": T.DateType(),
+    "decimal(10,2)": T.DecimalType(10, 2), "decimal(5,2)": T.DecimalType(5, 2), "decimal(20,2)": T.DecimalType(20, 2),
+    "array<bigint>": T.ArrayType(T.LongType()),
+}
+
+
+def schema(columns: str) -> T.StructType:
+    """A flat schema from "name type, name type, ..." (the types of ``_TYPES``), with no session needed."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", columns.strip()):
+        name, typ = part.split(None, 1)
+        fields.append(T.StructField(name, _TYPES[typ.strip()], True))
+    return T.StructType(fields)
+
+
+
 
 
 CUSTOMERS = TableSpec(
     "customers",
-    _schema("customer_id int, age int, gender string, location string, review_rating double, "
+    schema("customer_id int, age int, gender string, location string, review_rating double, "
             "subscription_status string, frequency_of_purchases string"),
     key=("customer_id",),
     limits={"gender": 10, "location": 255, "subscription_status": 20, "frequency_of_purchases": 20},
@@ -46,7 +63,7 @@ CUSTOMERS = TableSpec(
 
 PRODUCTS = TableSpec(
     "products",
-    _schema("product_id string, product_name string, brand_name string, category string, "
+    schema("product_id string, product_name string, brand_name string, category string, "
             "selling_price decimal(10,2), quantity int, model_number string, shipping_weight decimal(10,2), "
             "product_url string, stock int, dimensions string, color string, size string, "
             "product_description string"),
@@ -56,7 +73,7 @@ PRODUCTS = TableSpec(
 
 TRANSACTIONS = TableSpec(
     "transactions",
-    _schema("transaction_id bigint, customer_id int, product_id string, purchase_date timestamp_ntz, "
+    schema("transaction_id bigint, customer_id int, product_id string, purchase_date timestamp_ntz, "
             "purchase_amount_usd decimal(10,2), payment_method string, shipping_type string, "
             "promo_code_used string, discount_applied decimal(5,2)"),
     key=("transaction_id", "customer_id", "product_id", "purchase_date"),
@@ -69,7 +86,7 @@ TRANSACTIONS = TableSpec(
 
 INTERACTIONS = TableSpec(
     "interactions",
-    _schema("interaction_id bigint, user_id int, product_id string, interaction_type string, "
+    schema("interaction_id bigint, user_id int, product_id string, interaction_type string, "
             "timestamp timestamp_ntz"),
     key=("interaction_id",),
     limits={"interaction_type": 50},
@@ -81,7 +98,7 @@ INTERACTIONS = TableSpec(
 
 DISCOUNTS = TableSpec(
     "discounts",
-    _schema("promo_code_used string, discount_applied decimal(5,2), transaction_id bigint, "
+    schema("promo_code_used string, discount_applied decimal(5,2), transaction_id bigint, "
             "customer_id int, product_id string, purchase_date timestamp_ntz"),
     key=("transaction_id", "promo_code_used"),
     limits={"promo_code_used": 50},
@@ -93,22 +110,22 @@ DISCOUNTS = TableSpec(
 
 PRODUCT_CATEGORIES = TableSpec(
     "product_categories",
-    _schema("category_id string, category_name string"),
+    schema("category_id string, category_name string"),
     key=("category_id",),
 )
 
 PRODUCT_VARIANTS = TableSpec(
     "product_variants",
-    _schema("product_id string, size string, color string, stock_quantity int"),
+    schema("product_id string, size string, color string, stock_quantity int"),
     key=("product_id", "size", "color"),
     foreign_keys=(ForeignKey(("product_id",), "products", ("product_id",), cascades=False),),
 )
 
-TOP_SELLING_PRODUCTS = _schema(
+TOP_SELLING_PRODUCTS = schema(
     "product_id string, product_name string, brand_name string, category string, "
     "total_sales bigint, total_revenue decimal(20,2)")
 
-CUSTOMER_SALES_SUMMARY = _schema(
+CUSTOMER_SALES_SUMMARY = schema(
     "customer_id int, age int, gender string, location string, total_transactions bigint, "
     "total_spent decimal(20,2), avg_review_rating double")
 
