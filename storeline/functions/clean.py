@@ -119,7 +119,8 @@ def canonical_uuid(c: Column | str) -> Column:
 def fit_length(c: Column | str, limit: int) -> Column:
     """Value as a VARCHAR(limit) column stores it: an excess of trailing spaces is cut."""
     c = _col(c)
-    return F.when(F.length(c) > limit, F.substring(c, 1, limit)).otherwise(c)
+    spaces_only = (F.length(c) > limit) & (F.length(F.rtrim(c)) <= limit)
+    return F.when(spaces_only, F.substring(c, 1, limit)).otherwise(c)
 
 
 def too_long(c: Column | str, limit: int) -> Column:

@@ -66,7 +66,7 @@ def keep_first(df: DataFrame, key: Sequence[str], order_by: Sequence[str | tuple
 def expand_counts(df: DataFrame, count_col: str) -> DataFrame:
     """One row per unit of ``count_col``, without building one huge array for a large count."""
     cols = [c for c in df.columns if c != count_col]
-    chunks = (df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((F.col(count_col) - 1) / _CHUNK).cast("long"))))
+    chunks = (df.where(F.col(count_col) > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((F.col(count_col) - 1) / _CHUNK).cast("long"))))
               .withColumn("_len", F.least(F.lit(_CHUNK).cast("long"), F.col(count_col) - F.col("_chunk") * _CHUNK)))
     return (chunks.withColumn("_one", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_len"))))
             .select(*cols))

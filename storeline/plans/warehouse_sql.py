@@ -74,7 +74,7 @@ with typed_customers as (
 customer_candidates as (
   select customer_id, age, {_fit('gender', 10)} as gender, {_fit('location', 255)} as location, review_rating,
          {_fit('subscription_status', 20)} as subscription_status,
-         {_fit('frequency_of_purchases', 20)} as frequency_of_purchases
+         {_fit('frequency_of_purchases', 20)} as frequency_of_purchases, delivered_at
   from typed_customers
   where customer_id is not null and not ({_long('gender', 10)} or {_long('location', 255)}
         or {_long('subscription_status', 20)} or {_long('frequency_of_purchases', 20)})
@@ -285,3 +285,239 @@ select customer_id, recency_days, frequency, monetary,
   cast(floor(5 * (row_number() over (order by monetary, customer_id) - 1) / count(*) over ()) + 1
        as integer) as m_score
 from r""")
+
+# ---------------------------------------------------------------- activity feed analyses
+
+_FIRST = """
+first_lines as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by source_file, line_no order by delivered_at) as rn
+    from activity_feed) where rn = 1
+),
+typed_lines as (
+  select *, """ + _time("time_stamp") + """ as event_time, """ + _uuid("product_id") + """ as pid
+  from first_lines
+)
+"""
+
+
+def _a(body: str) -> str:
+    return WAREHOUSE_CTES + "," + _FIRST + body
+
+
+DUPLICATE_ACTIVITY_LINES_SQL = """
+select source_file, line_no, count(*) as copies, count(distinct delivered_at) as deliveries,
+       count(distinct struct_pack(u := user_id, p := product_id, i := interaction_type, t := time_stamp)) = 1
+         as same_content
+from activity_feed group by 1, 2 having count(*) >= 2"""
+LATE_ACTIVITY_REPORT_SQL = _a("""
+select cast(event_time as date) as event_day, count(*) as lines,
+       count(*) filter (where epoch_us(delivered_at) - epoch_us(event_time) > 3600000000) as late_over_1h,
+       count(*) filter (where epoch_us(delivered_at) - epoch_us(event_time) > 86400000000) as late_over_1d,
+       count(*) filter (where epoch_us(delivered_at) - epoch_us(event_time) > 604800000000) as late_over_7d,
+       cast(floor(max(epoch_us(delivered_at) - epoch_us(event_time)) / 60000000) as bigint)
+         as max_lateness_minutes
+from typed_lines where event_time is not null group by 1""")
+REPEAT_PURCHASES_SQL = _a("""
+select user_id, pid as product_id, count(*) as purchases, count(distinct cast(event_time as date)) as days,
+       min(event_time) as first_purchase, max(event_time) as last_purchase
+from typed_lines
+where interaction_type = 'Purchase' and event_time is not null and user_id is not null and pid is not null
+group by 1, 2 having count(distinct cast(event_time as date)) >= 2""")
+FUNNEL_CONVERSION_SQL = _a("""
+, steps as (
+  select distinct pid as product_id, user_id,
+         replace(lower(trim(interaction_type, """ + _WS + """)), '_', ' ') as step
+  from typed_lines where event_time is not null and user_id is not null and pid is not null)
+select product_id, count(*) filter (where step = 'view') as viewers,
+       count(*) filter (where step = 'add to cart') as carters,
+       count(*) filter (where step = 'purchase') as buyers,
+       case when count(*) filter (where step = 'view') > 0 then
+         count(*) filter (where step = 'add to cart') / count(*) filter (where step = 'view') end as view_to_cart,
+       case when count(*) filter (where step = 'add to cart') > 0 then
+         count(*) filter (where step = 'purchase') / count(*) filter (where step = 'add to cart') end
+         as cart_to_purchase
+from steps where step in ('view', 'add to cart', 'purchase') group by 1""")
+USER_SESSIONS_SQL = _a("""
+, marked as (
+  select user_id, event_time, pid,
+         case when lag(event_time) over (partition by user_id order by event_time) is null
+                or epoch_us(event_time) - epoch_us(lag(event_time) over (partition by user_id order by event_time))
+                   > 1800000000 then 1 else 0 end as start
+  from typed_lines where event_time is not null and user_id is not null),
+numbered as (
+  select *, cast(sum(start) over (partition by user_id order by event_time
+                                  rows between unbounded preceding and current row) as integer) as s
+  from marked),
+fixed as (
+  select user_id, event_time, pid, max(s) over (partition by user_id, event_time) as session_no from numbered)
+select user_id, session_no, min(event_time) as session_start, max(event_time) as session_end,
+       count(*) as events, count(distinct pid) as distinct_products
+from fixed group by 1, 2""")
+
+# ---------------------------------------------------------------- pre-load checks
+
+OVERLONG_VALUES_SQL = " union all ".join(
+    f"""select '{feed}' as feed, '{c}' as column_name, {c} as raw_text, {n} as max_length,
+               cast(length(rtrim({c})) as integer) as length, count(*) as rows
+        from {feed} where length(rtrim({c})) > {n} group by {c}"""
+    for feed, cols in (("customer_feed", (("gender", 10), ("location", 255), ("subscription_status", 20),
+                                          ("frequency_of_purchases", 20), ("payment_method", 50),
+                                          ("shipping_type", 50), ("promo_code_used", 50))),
+                       ("product_feed", (("product_name", 255), ("brand_name", 255), ("model_number", 500))))
+    for c, n in cols)
+DUPLICATE_KEYS_SQL = _q("""
+select 'customers' as table_name, cast(customer_id as varchar) as key_text, count(*) as rows
+from customer_candidates group by customer_id having count(*) > 1
+union all
+select 'products', product_id, count(*) from product_candidates group by product_id having count(*) > 1
+union all
+select 'product_variants', product_id || '|' || size || '|' || color, count(*) from (
+  select distinct product_id, coalesce(size, 'Unknown') as size, coalesce(color, 'Unknown') as color,
+         coalesce(quantity, 0) as stock_quantity
+  from product_candidates) v
+group by product_id, size, color having count(*) > 1""")
+
+# ---------------------------------------------------------------- cleaning lookups
+
+CLEAN_INTEGERS_SQL = " union all ".join(
+    f"select distinct '{c}' as source_column, {c} as raw_text, {_int(c)} as value from {feed}"
+    for feed, c in (("customer_feed", "age"), ("product_feed", "quantity"), ("product_feed", "stock")))
+CLEAN_DECIMALS_SQL = " union all ".join(
+    f"select distinct '{c}' as source_column, {c} as raw_text, cast({_dec(c, p)} as decimal(10,2)) as value "
+    f"from {feed}"
+    for feed, c, p in (("customer_feed", "purchase_amount_usd", 10), ("product_feed", "shipping_weight", 10),
+                       ("customer_feed", "discount_applied", 5)))
+CLEAN_RATINGS_SQL = f"select distinct review_rating as raw_text, {_rating('review_rating')} as review_rating " \
+                    f"from customer_feed"
+PARSE_EVENT_TIMES_SQL = f"select distinct time_stamp as raw_text, {_time('time_stamp')} as purchase_date " \
+                        f"from activity_feed"
+EXTRACT_PRICES_SQL = (
+    "select distinct selling_price as raw_text, "
+    + _dec("regexp_extract(selling_price, '\\$([0-9,]+\\.?[0-9]*)', 1)", 10)
+    + " as selling_price from product_feed")
+NORMALIZE_UUIDS_SQL = (
+    "select raw_text, " + _uuid("raw_text") + " as canonical, regexp_full_match(raw_text, " + _UUID + ") as valid "
+    "from (select product_id as raw_text from product_feed union select product_id from activity_feed "
+    "union select product_id from lookup_pairs) where raw_text is not null")
+
+# ---------------------------------------------------------------- checks and reports
+
+NULL_KEYS_SQL = _q("""
+select 'customers' as table_name, count(*) filter (where customer_id is null) as rows_with_null_key
+from typed_customers
+union all select 'products', count(*) filter (where product_id is null) from typed_products
+union all select 'transactions', count(*) filter (where customer_id is null or product_id is null
+                                                   or purchase_date is null) from joined
+union all select 'product_variants', 0 from (select 1) t""")
+ORPHAN_ROWS_SQL = _q("""
+, ev as (select * from joined where not bad_raw)
+select 'transactions' as child_table, 'customer_id' as fk_columns,
+       count(*) filter (where customer_id is not null and customer_id not in (select customer_id from customers))
+         as orphans from ev
+union all select 'transactions', 'product_id',
+       count(*) filter (where product_id is not null and product_id not in (select product_id from products)) from ev
+union all select 'interactions', 'user_id',
+       count(*) filter (where customer_id is not null and customer_id not in (select customer_id from customers))
+       from ev
+union all select 'interactions', 'product_id',
+       count(*) filter (where product_id is not null and product_id not in (select product_id from products)) from ev
+union all select 'product_variants', 'product_id', 0
+union all select 'discounts', 'transaction_id,customer_id,product_id,purchase_date', 0""")
+REJECT_REPORT_SQL = _q("""
+, rc as (
+  select 'customers' as table_name,
+         case when customer_id is null then 'null_key' else 'too_long' end as reason,
+         'customer_feed' as source_feed, cast(c.customer_id as varchar) as source_key
+  from customer_feed c
+  where c.customer_id not between -2147483648 and 2147483647 or """ + " or ".join(
+    _long(f"c.{c}", n) for c, n in (("gender", 10), ("location", 255), ("subscription_status", 20),
+                                    ("frequency_of_purchases", 20))) + """
+  union all
+  select 'customers', 'duplicate_key', 'customer_feed', cast(customer_id as varchar) from (
+    select customer_id, row_number() over (partition by customer_id order by """ + _nl(_C_COLS) + """) as rn
+    from customer_candidates) where rn > 1
+  union all
+  select 'products', case when """ + _uuid("p.product_id") + """ is null then 'invalid_id' else 'too_long' end,
+         'product_feed', p.product_id
+  from product_feed p
+  where """ + _uuid("p.product_id") + """ is null or """ + " or ".join(
+    _long(f"p.{c}", n) for c, n in (("product_name", 255), ("brand_name", 255), ("model_number", 500))) + """
+  union all
+  select 'products', 'duplicate_key', 'product_feed', null from (
+    select row_number() over (partition by product_id order by """ + _nl(_P_COLS) + """) as rn
+    from product_candidates) where rn > 1
+)
+select table_name, reason, source_feed, count(*) as rows from (
+  select * from rc
+  union all
+  select 'transactions', 'no_valid_time', 'activity_feed', null from events where purchase_date is null
+  union all
+  select 'transactions',
+         case when bad_raw then 'invalid_id'
+              when customer_id is null or product_id is null then 'null_key'
+              when not coalesce(c_ok, false) then 'unknown_customer'
+              when not coalesce(p_ok, false) then 'unknown_product' else 'too_long' end,
+         'activity_feed', null
+  from joined
+  where bad_raw or customer_id is null or product_id is null or not coalesce(c_ok, false)
+     or not coalesce(p_ok, false) or """ + " or ".join(
+    _long(c, 50) for c in ("payment_method", "shipping_type", "promo_code_used")) + """
+  union all
+  select 'interactions',
+         case when bad_raw then 'invalid_id'
+              when customer_id is not null and not coalesce(c_ok, false) then 'unknown_customer'
+              when product_id is not null and not coalesce(p_ok, false) then 'unknown_product'
+              else 'too_long' end,
+         'activity_feed', null
+  from joined
+  where bad_raw or (customer_id is not null and not coalesce(c_ok, false))
+     or (product_id is not null and not coalesce(p_ok, false)) or """ + _long("payment_method", 50) + """
+) group by 1, 2, 3""")
+
+RUNNING_REVENUE_SQL = _q("""
+, d as (select cast(purchase_date as date) as day, count(*) as sales,
+               cast(coalesce(sum(purchase_amount_usd), 0) as decimal(20,2)) as revenue
+        from transactions group by 1)
+select day, revenue, cast(sum(sales) over (order by day) as bigint) as cumulative_sales,
+       cast(sum(revenue) over (order by day) as decimal(38,2)) as cumulative_revenue,
+       cast(sum(revenue) over (order by day range between interval 6 days preceding and current row)
+            as decimal(38,2)) as revenue_7d
+from d""")
+LOCATION_SALES_SQL = _q("""
+select lower(nfc_normalize(trim(location, """ + _WS + """))) as location_key, count(*) as customers,
+       cast(sum(total_transactions) as bigint) as sales, cast(sum(total_spent) as decimal(20,2)) as revenue
+from customer_sales_summary group by 1""")
+CUSTOMER_PRODUCT_LOOKUP_SQL = _q("""
+select * from transactions t
+where exists (select 1 from lookup_pairs l
+              where case when l.customer_id between -2147483648 and 2147483647
+                         then cast(l.customer_id as integer) end = t.customer_id
+                and """ + _uuid("l.product_id") + """ = t.product_id)""")
+PREVIEW_TABLES_SQL = _q("""
+select 'customers' as table_name, cast(row_number() over (order by customer_id) as integer) as position,
+       cast(customer_id as varchar) as row_key from (select customer_id from customers order by 1 limit 5)
+union all
+select 'products', cast(row_number() over (order by product_id) as integer), product_id
+from (select product_id from products order by 1 limit 5)
+union all
+select 'transactions', cast(row_number() over (order by transaction_id) as integer), cast(transaction_id as varchar)
+from (select transaction_id from transactions order by 1 limit 5)""")
+UPSERT_CUSTOMERS_SQL = _q("""
+select * exclude (rn) from (
+  select customer_id, age, gender, location, review_rating, subscription_status, frequency_of_purchases,
+         delivered_at,
+         row_number() over (partition by customer_id order by delivered_at desc, """ + _nl(_C_COLS) + """) as rn
+  from customer_candidates
+) where rn = 1""")
+PRODUCT_PRICE_HISTORY_SQL = _q("""
+, p as (
+  select """ + _uuid("product_id") + """ as product_id, delivered_at,
+         """ + _dec("regexp_extract(selling_price, '\\$([0-9,]+\\.?[0-9]*)', 1)", 10) + """ as price
+  from product_feed),
+o as (
+  select *, lag(price) over w as prev, row_number() over w as rn
+  from p where product_id is not null
+  window w as (partition by product_id order by delivered_at, price nulls last))
+select product_id, delivered_at as changed_at, prev as old_price, price as new_price
+from o where rn = 1 or prev is distinct from price""")
