@@ -46,8 +46,7 @@ def strip_space(c: Column | str) -> Column:
 
 def narrow_int(c: Column | str) -> Column:
     """Narrow a whole number (bigint or decimal) to int; NULL outside 32 bits."""
-    c = _col(c)
-    return F.when((c >= INT_MIN) & (c <= INT_MAX), c.cast("int"))
+    return _col(c).try_cast("int")
 
 
 def clean_integer(c: Column | str) -> Column:
@@ -58,8 +57,7 @@ def clean_integer(c: Column | str) -> Column:
     """
     s = strip_space(c)
     whole = F.regexp_extract(s, r"^([+-]?[0-9]+)", 1)
-    as_dec = whole.try_cast("decimal(38,0)")
-    return F.when(s.rlike(NUMBER_PATTERN), narrow_int(as_dec))
+    return F.when(s.rlike(NUMBER_PATTERN), whole.try_cast("decimal(38,0)").try_cast("int"))
 
 
 def clean_decimal(c: Column | str, precision: int, scale: int = 2) -> Column:
@@ -81,14 +79,14 @@ def clean_rating(c: Column | str) -> Column:
 def parse_event_time(c: Column | str) -> Column:
     """Parse ``dd/MM/yyyy H:mm`` exactly, as a wall-clock timestamp without zone.
 
-    The text is reordered to ISO form and cast, so no session time zone or
-    daylight-saving gap can move the value; impossible dates give NULL.
+    One regular-expression pass rewrites a matching text to ISO order and
+    the cast checks the calendar, so no session time zone or daylight-saving
+    gap can move the value; impossible dates and any other text give NULL.
+    A text the pattern does not match comes back unchanged, never in ISO order.
     """
     c = _col(c)
-    day, month, year, hour, minute = (F.regexp_extract(c, EVENT_TIME_PATTERN, i) for i in range(1, 6))
-    iso = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "),
-                   F.lpad(hour, 2, "0"), F.lit(":"), minute, F.lit(":00"))
-    return F.when(c.rlike(EVENT_TIME_PATTERN), iso.try_cast("timestamp_ntz"))
+    iso = F.regexp_replace(c, EVENT_TIME_PATTERN, "$3-$2-$1 $4:$5:00")
+    return F.when(iso != c, iso.try_cast("timestamp_ntz"))
 
 
 def extract_price(c: Column | str) -> Column:
@@ -109,10 +107,8 @@ def is_valid_uuid(c: Column | str) -> Column:
 def canonical_uuid(c: Column | str) -> Column:
     """Canonical product id: 32 lower-case digits laid out 8-4-4-4-12; NULL when not valid."""
     c = _col(c)
-    hexes = F.lower(F.regexp_replace(c, r"[{}\-]", ""))
-    laid_out = F.concat_ws("-", F.substring(hexes, 1, 8), F.substring(hexes, 9, 4),
-                           F.substring(hexes, 13, 4), F.substring(hexes, 17, 4),
-                           F.substring(hexes, 21, 12))
+    hexes = F.lower(F.translate(c, "{}-", ""))
+    laid_out = F.regexp_replace(hexes, r"^(.{8})(.{4})(.{4})(.{4})(.{12})\z", "$1-$2-$3-$4-$5")
     return F.when(is_valid_uuid(c), laid_out)
 
 

@@ -29,7 +29,7 @@ from storeline.plans import learning as L
 from storeline.plans import marts as M
 from storeline.plans import profile as P
 from storeline.plans import warehouse as W
-from storeline.session import fresh_dir
+from storeline.session import fresh_dir, materialize
 from storeline.sources.feeds import load_feeds, read_table
 from storeline.sources.storage import TableStore
 from storeline.sources.storage import time_range_scan as time_range_read
@@ -44,21 +44,26 @@ def _customers_products(spark: SparkSession, root: str):
     return f, customers, products
 
 
-def _transactions(spark: SparkSession, root: str):
-    """Feeds, customers, products and numbered transactions of a feed folder."""
+def _transactions(spark: SparkSession, root: str, numbered: bool = True):
+    """Feeds, customers, products and transactions of a feed folder (ids only when ``numbered``)."""
     f, customers, products = _customers_products(spark, root)
     joined = E.joined_activity(f.activity, f.customer, customers, products)
-    transactions, _ = E.transactions_from(joined)
+    transactions, _ = E.transactions_from(joined, numbered=numbered)
     return f, customers, products, transactions
 
 
+def _sales(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted transactions without ids, for analyses that never read the id."""
+    return _transactions(spark, root, numbered=False)[3]
+
+
 def _top_selling(spark: SparkSession, root: str, ordered: bool = False) -> DataFrame:
-    _, _, products, transactions = _transactions(spark, root)
+    _, _, products, transactions = _transactions(spark, root, numbered=False)
     return M.top_selling_products(transactions, products, ordered=ordered)
 
 
 def _summary(spark: SparkSession, root: str) -> DataFrame:
-    _, customers, _, transactions = _transactions(spark, root)
+    _, customers, _, transactions = _transactions(spark, root, numbered=False)
     return M.customer_sales_summary(customers, transactions)
 
 
@@ -194,11 +199,11 @@ def preview_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
-    return M.daily_sales(_transactions(spark, root)[3])
+    return M.daily_sales(_sales(spark, root))
 
 
 def running_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return M.running_revenue(M.daily_sales(_transactions(spark, root)[3]))
+    return M.running_revenue(M.daily_sales(_sales(spark, root)))
 
 
 def product_rank_in_category(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +216,7 @@ def promo_code_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_shipping_mix(spark: SparkSession, root: str) -> DataFrame:
-    return M.payment_shipping_mix(_transactions(spark, root)[3])
+    return M.payment_shipping_mix(_sales(spark, root))
 
 
 def location_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -223,11 +228,11 @@ def brand_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_first_last_purchase(spark: SparkSession, root: str) -> DataFrame:
-    return M.customer_first_last_purchase(_transactions(spark, root)[3])
+    return M.customer_first_last_purchase(_sales(spark, root))
 
 
 def category_sales(spark: SparkSession, root: str) -> DataFrame:
-    _, _, products, transactions = _transactions(spark, root)
+    _, _, products, transactions = _transactions(spark, root, numbered=False)
     return M.category_sales(transactions, products)
 
 
@@ -240,27 +245,27 @@ def interaction_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_sales_over_time(spark: SparkSession, root: str) -> DataFrame:
-    return M.product_sales_over_time(_transactions(spark, root)[3])
+    return M.product_sales_over_time(_sales(spark, root))
 
 
 def sales_cube(spark: SparkSession, root: str) -> DataFrame:
-    return M.sales_cube(_transactions(spark, root)[3])
+    return M.sales_cube(_sales(spark, root))
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     f, customers, products = _customers_products(spark, root)
-    joined = E.joined_activity(f.activity, f.customer, customers, products).checkpoint(eager=True)
+    joined = materialize(E.joined_activity(f.activity, f.customer, customers, products))
     transactions, _ = E.transactions_from(joined)
     interactions, _ = E.interactions_from(joined)
     return M.customer_360(customers, transactions, interactions, E.build_discounts(transactions))
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    return M.rfm_scores(_transactions(spark, root)[3])
+    return M.rfm_scores(_sales(spark, root))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return M.cohort_retention(_transactions(spark, root)[3])
+    return M.cohort_retention(_sales(spark, root))
 
 
 # ------------------------------------------------------------ activity feed analyses
@@ -300,7 +305,7 @@ def null_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     f, customers, products = _customers_products(spark, root)
-    joined = E.joined_activity(f.activity, f.customer, customers, products).checkpoint(eager=True)
+    joined = materialize(E.joined_activity(f.activity, f.customer, customers, products))
     transactions, _ = E.transactions_from(joined)
     return I.orphan_rows(joined, customers, products, transactions, E.build_product_variants(products),
                          E.build_discounts(transactions))
@@ -435,7 +440,7 @@ def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return X.approx_amount_quantiles(build_transactions(spark, root))
+    return X.approx_amount_quantiles(_sales(spark, root))
 
 
 def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
@@ -443,11 +448,11 @@ def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_basket_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return X.market_basket_pairs(build_transactions(spark, root))
+    return X.market_basket_pairs(_sales(spark, root))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    return L.customer_segments(M.rfm_scores(build_transactions(spark, root)))
+    return L.customer_segments(M.rfm_scores(_sales(spark, root)))
 
 
 def subscription_propensity(spark: SparkSession, root: str) -> DataFrame:

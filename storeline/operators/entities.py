@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeline.session import materialize
 from storeline import model
 from storeline.functions.clean import (
     canonical_uuid, clean_decimal, clean_integer, clean_rating, extract_price, fit_length,
@@ -251,12 +252,20 @@ TRANSACTION_ORDER = ("purchase_date", "customer_id", "product_id", "purchase_amo
 INTERACTION_ORDER = ("timestamp", "user_id", "product_id", "interaction_type")
 
 
-def transactions_from(joined: DataFrame, start: int | Column = 1) -> tuple[DataFrame, DataFrame]:
-    """Accepted transactions, numbered densely from ``start``, and the refused joined rows."""
+def transactions_from(joined: DataFrame, start: int | Column = 1, numbered: bool = True
+                      ) -> tuple[DataFrame, DataFrame]:
+    """Accepted transactions, numbered densely from ``start``, and the refused joined rows.
+
+    With ``numbered=False`` the id column is NULL: analyses that never read
+    it skip the numbering (a range sort and a checkpoint of the fact).
+    """
     marked = joined.withColumn("_reason", transaction_rule())
     rejects = _rejects(marked.where(F.col("_reason").isNotNull()), "transactions", "activity_feed",
                        F.col("_reason"), "_source_key")
     ok = _fit_all(marked.where(F.col("_reason").isNull()).select(*TRANSACTION_ORDER), model.TRANSACTIONS.limits)
+    if not numbered:
+        return ok.select(F.lit(None).cast("bigint").alias("transaction_id"), *ok.columns).select(
+            *model.TRANSACTIONS.columns), rejects
     numbered = assign_ids(ok, TRANSACTION_ORDER, "transaction_id", start)
     return numbered.select(*model.TRANSACTIONS.columns), rejects
 
@@ -290,7 +299,7 @@ def build_warehouse(customer_feed: DataFrame, product_feed: DataFrame, activity_
     products, p_rej = build_products(product_feed)
     joined = joined_activity(activity_feed, customer_feed, customers, products)
     if checkpoint_joined:
-        joined = joined.checkpoint(eager=True)
+        joined = materialize(joined)
     transactions, t_rej = transactions_from(joined)
     interactions, i_rej = interactions_from(joined)
     rejects = (c_rej.unionByName(p_rej).unionByName(undated_rejects(activity_feed))

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeline.session import shared_dir
+from storeline.session import materialize, shared_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id: partition index << 33 | row index
 
@@ -41,11 +41,10 @@ def assign_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str = "r
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     exprs = order_exprs(order_by) + [F.col("_salt")]
-    ranged = (df.withColumn("_salt", F.rand(17))
-              .repartitionByRange(n, *exprs)
-              .sortWithinPartitions(*exprs)
-              .drop("_salt")
-              .checkpoint(eager=True))
+    ranged = materialize(df.withColumn("_salt", F.rand(17))
+                         .repartitionByRange(n, *exprs)
+                         .sortWithinPartitions(*exprs)
+                         .drop("_salt"))
     mid = F.monotonically_increasing_id()
     placed = (ranged.withColumn("_mid", mid)
               .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeline.session import materialize
 from storeline.functions.clean import canonical_uuid
 from storeline.plans.activity import first_arrivals
 
@@ -56,7 +57,7 @@ def market_basket_pairs(transactions: DataFrame, min_support: float = 0.001) ->
 
     baskets = (transactions.groupBy("customer_id", F.to_date("purchase_date").alias("day"))
                .agg(F.array_sort(F.collect_set("product_id")).alias("items")))
-    baskets = baskets.checkpoint(eager=True)
+    baskets = materialize(baskets)
     b = baskets.count()
     if b == 0:
         return transactions.sparkSession.createDataFrame(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeline.session import materialize
 from storeline import model
 from storeline.operators import keys as K
 from storeline.plans.warehouse import stored_tables
@@ -35,8 +36,8 @@ def _publish(store: TableStore, tables: dict[str, DataFrame], changed: list[str]
 
 
 def _resolve(tables, requests, actions, cascade_all):
-    return K.resolve_requests(requests, tables["customers"], tables["products"], tables["interactions"],
-                              tables["product_variants"], actions, cascade_all).checkpoint(eager=True)
+    return materialize(K.resolve_requests(requests, tables["customers"], tables["products"],
+                                          tables["interactions"], tables["product_variants"], actions, cascade_all))
 
 
 def cascade_delete(store: TableStore, requests: DataFrame) -> DataFrame:

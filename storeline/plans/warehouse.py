@@ -20,6 +20,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeline.session import materialize
 from storeline import model
 from storeline.operators import entities as E
 from storeline.plans import marts as M
@@ -178,15 +179,15 @@ def append_activity(store: TableStore, customer_feed: DataFrame, activity: DataF
     delivery list and both updated views are published in one switch.
     """
     fresh = activity.join(store.read(DELIVERIES), ["source_file", "delivered_at"], "left_anti")
-    fresh = fresh.checkpoint(eager=True)
+    fresh = materialize(fresh)
     if fresh.isEmpty():
         return view_report(store).select("view_name", F.lit(0).cast("bigint").alias("rows_changed"),
                                          "row_count", "total_count")
     tables = stored_tables(store)
-    joined = E.joined_activity(fresh, customer_feed, tables["customers"], tables["products"]).checkpoint(eager=True)
+    joined = materialize(E.joined_activity(fresh, customer_feed, tables["customers"], tables["products"]))
     transactions, t_rej = E.transactions_from(joined, start=_max_id(store, "transactions", "transaction_id") + 1)
     interactions, i_rej = E.interactions_from(joined, start=_max_id(store, "interactions", "interaction_id") + 1)
-    transactions = transactions.checkpoint(eager=True)
+    transactions = materialize(transactions)
     rejects = E.undated_rejects(fresh).unionByName(t_rej).unionByName(i_rej)
     additions = {
         "transactions": with_period(transactions),
@@ -247,7 +248,7 @@ def incremental_views(store: TableStore, new_transactions: DataFrame, customers:
     entries, reports = {}, []
     for name, df, total in (("top_selling_products", top, "total_sales"),
                             ("customer_sales_summary", summ, "total_transactions")):
-        df = df.checkpoint(eager=True)
+        df = materialize(df)
         body = df.drop("_changed")
         seg = store.stage(name, body)
         entries[name] = TableStore.entry_of([seg], _schema_json(body))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -77,3 +77,19 @@ def delete_path(spark: SparkSession, path: str) -> None:
     fs, hpath = hadoop_fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder, computing it once.
+
+    A checkpoint alone computes the plan twice (once to count, once to write
+    the files); persisting first lets the write read the cached blocks. The
+    result reads the checkpoint files, so a lost executor never re-runs the
+    plan that produced them.
+    """
+    from pyspark import StorageLevel
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -16,9 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 FEED_NAMES = ("customer_feed", "product_feed", "activity_feed")
 
 
+# Inputs above this size that scan as fewer tasks than the cluster has cores are spread out.
+SPREAD_ABOVE_BYTES = 4 * 1024 * 1024
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One Parquet table of a feed folder."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """One Parquet table of a feed folder.
+
+    Feed parsing is regex-heavy per row, so a large table stored as few
+    Parquet row groups (one scan task each) is spread over the cluster's
+    cores first. Split inputs of many files already scan as many tasks and
+    are left alone.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and _input_bytes(spark, df) > SPREAD_ABOVE_BYTES:
+        df = df.repartition(cores)
+    return df
+
+
+def _input_bytes(spark: SparkSession, df: DataFrame) -> int:
+    from storeline.session import hadoop_fs
+    total = 0
+    for path in df.inputFiles():
+        fs, hpath = hadoop_fs(spark, path)
+        total += fs.getFileStatus(hpath).getLen()
+    return total
 
 
 @dataclass(frozen=True)
