@@ -8,6 +8,8 @@ window functions. Each constant below appends one query to it.
 
 from __future__ import annotations
 
+from storeline.sources.csv_feeds import FEED_HEADERS, TYPED_COLUMNS
+
 _WS = "' ' || chr(9) || chr(13) || chr(10)"
 _NUM = r"'[+-]?[0-9]+(\.[0-9]*)?'"
 _UUID = r"'[0-9A-Fa-f]{4}(-?[0-9A-Fa-f]{4}){7}|\{[0-9A-Fa-f]{4}(-?[0-9A-Fa-f]{4}){7}\}'"
@@ -424,7 +426,7 @@ union all select 'interactions', 'product_id',
        count(*) filter (where product_id is not null and product_id not in (select product_id from products)) from ev
 union all select 'product_variants', 'product_id', 0
 union all select 'discounts', 'transaction_id,customer_id,product_id,purchase_date', 0""")
-REJECT_REPORT_SQL = _q("""
+REJECT_COUNTS_SQL = _q("""
 , rc as (
   select 'customers' as table_name,
          case when customer_id is null then 'null_key' else 'too_long' end as reason,
@@ -521,3 +523,63 @@ o as (
   window w as (partition by product_id order by delivered_at, price nulls last))
 select product_id, delivered_at as changed_at, prev as old_price, price as new_price
 from o where rn = 1 or prev is distinct from price""")
+
+# ---------------------------------------------------------------- history, profiles, estimates
+
+_ATTRS = "age, gender, location, review_rating, subscription_status, frequency_of_purchases"
+CUSTOMER_HISTORY_SQL = _q("""
+, rows_ as (select distinct customer_id, """ + _ATTRS + """, delivered_at from customer_candidates),
+marked as (
+  select *, lag(struct_pack(""" + ", ".join(f"{a} := {a}" for a in _ATTRS.split(", ")) + """)) over w as prev,
+         row_number() over w as rn
+  from rows_ window w as (partition by customer_id order by delivered_at, """ + _nl(_ATTRS) + """)),
+versions as (
+  select customer_id, """ + _ATTRS + """, delivered_at as valid_from from marked
+  where rn = 1 or prev is distinct from struct_pack(""" + ", ".join(f"{a} := {a}" for a in _ATTRS.split(", ")) + """))
+select customer_id, cast(row_number() over w as integer) as version, """ + _ATTRS + """, valid_from,
+       lead(valid_from) over w as valid_to, lead(valid_from) over w is null as is_current
+from versions window w as (partition by customer_id order by valid_from)""")
+UPSERT_PRODUCTS_SQL = _q("""
+select * exclude (rn) from (
+  select p.*, row_number() over (partition by product_id order by delivered_at desc, """ + _nl(_P_COLS) + """) as rn
+  from (select """ + _P_COLS + """, delivered_at from (
+          select """ + _uuid("product_id") + """ as product_id, """ + _fit("product_name", 255) + """ as product_name,
+                 """ + _fit("brand_name", 255) + """ as brand_name, category,
+                 """ + _dec("regexp_extract(selling_price, '\\$([0-9,]+\\.?[0-9]*)', 1)", 10) + """ as selling_price,
+                 """ + _int("quantity") + """ as quantity, """ + _fit("model_number", 500) + """ as model_number,
+                 """ + _dec("shipping_weight", 10) + """ as shipping_weight, product_url,
+                 """ + _int("stock") + """ as stock, dimensions, color, size_quantity_variant as size,
+                 product_description, delivered_at,
+                 """ + " or ".join(_long(c, n) for c, n in (("product_name", 255), ("brand_name", 255),
+                                                            ("model_number", 500))) + """ as too_long
+          from product_feed) where product_id is not null and not too_long) p
+) where rn = 1""")
+APPROX_HEAVY_PRODUCTS_SQL = _a("""
+, per as (select pid as product_id, count(*) as n from typed_lines where pid is not null group by 1)
+select product_id, cast(n as double) as lines_estimate from per
+where n >= 0.01 * (select sum(n) from per)""")
+MARKET_BASKET_PAIRS_SQL = _q("""
+, baskets as (select distinct customer_id, cast(purchase_date as date) as day, product_id from transactions),
+nb as (select count(*) as b from (select distinct customer_id, day from baskets)),
+item as (select product_id, count(*) as n from baskets group by 1),
+pairs as (
+  select a.product_id as product_a, c.product_id as product_b, count(*) as together
+  from baskets a join baskets c on a.customer_id = c.customer_id and a.day = c.day and a.product_id < c.product_id
+  group by 1, 2)
+select product_a, product_b, together, together / b as support, together / ia.n as confidence_a_b,
+       together / ib.n as confidence_b_a, (together / b) / ((ia.n / b) * (ib.n / b)) as lift
+from pairs, nb, item ia, item ib
+where ia.product_id = product_a and ib.product_id = product_b and together / b >= 0.001""")
+
+
+def _profile_branch(feed: str, col: str, text: bool) -> str:
+    blanks = f"count(*) filter (where trim({col}, {_WS}) = '')" if text else "0"
+    lengths = (f"cast(min(length({col})) as integer), cast(max(length({col})) as integer)" if text
+               else "cast(null as integer), cast(null as integer)")
+    return (f"select '{feed}' as feed, '{col}' as column_name, count(*) as rows, count(*) - count({col}) as nulls, "
+            f"{blanks} as blanks, count(distinct {col}) as distinct_values, {lengths} from {feed}")
+
+
+FEED_QUALITY_PROFILE_SQL = " union all ".join(
+    _profile_branch(feed, name, name not in TYPED_COLUMNS)
+    for feed, headers in FEED_HEADERS.items() for _, name in headers)

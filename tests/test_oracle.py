@@ -46,6 +46,11 @@ CHECKED = [
     ("preview_tables", W.PREVIEW_TABLES_SQL),
     ("upsert_customers", W.UPSERT_CUSTOMERS_SQL),
     ("product_price_history", W.PRODUCT_PRICE_HISTORY_SQL),
+    ("customer_history", W.CUSTOMER_HISTORY_SQL),
+    ("upsert_products", W.UPSERT_PRODUCTS_SQL),
+    ("approx_heavy_products", W.APPROX_HEAVY_PRODUCTS_SQL),
+    ("market_basket_pairs", W.MARKET_BASKET_PAIRS_SQL),
+    ("feed_quality_profile", W.FEED_QUALITY_PROFILE_SQL),
 ]
 
 
@@ -63,3 +68,10 @@ ODD = [c for c in CHECKED if c[0] in ("build_customers", "build_products", "buil
 def test_odd_rows_against_duckdb(spark, odd, name, sql):
     _, expected = duck(odd, sql)
     assert_same(rows_of(getattr(jobs, name)(spark, odd)), expected)
+
+
+def test_reject_counts_against_duckdb(spark, small):
+    report = jobs.reject_report(spark, small)
+    got = report.groupBy("table_name", "reason", "source_feed").count()
+    _, expected = duck(small, W.REJECT_COUNTS_SQL)
+    assert_same(rows_of(got), expected)
