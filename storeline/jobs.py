@@ -462,3 +462,9 @@ def subscription_propensity(spark: SparkSession, root: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return L.product_recommendations(read_table(spark, root, "activity_feed"), build_products(spark, root))
+
+
+def delivery_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered activity file: lines, copies and lines the load would refuse."""
+    f = load_feeds(spark, root)
+    return A.delivery_quality(f.activity, E.build_customers(f.customer)[0])

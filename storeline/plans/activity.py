@@ -99,3 +99,23 @@ def user_sessions(activity_feed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"), F.countDistinct("pid").alias("distinct_products"))
+
+
+def delivery_quality(activity_feed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per delivered activity file: lines, repeated lines, and lines the load would refuse.
+
+    ``copies`` counts rows beyond the first of each line number in the
+    delivery; ``undated`` lines have no valid event time; ``invalid_product``
+    lines carry a product id that is not a valid id; ``unknown_customer``
+    lines name a customer the customers table does not hold. The customer
+    check is one join with the accepted ids, flagged, so every line is kept.
+    """
+    known = customers.select(F.col("customer_id").cast("bigint").alias("_cid"), F.lit(True).alias("_known"))
+    lines = activity_feed.join(known, activity_feed["user_id"] == known["_cid"], "left")
+    return lines.groupBy("source_file", "delivered_at").agg(
+        F.count(F.lit(1)).alias("lines"),
+        (F.count(F.lit(1)) - F.countDistinct("line_no")).alias("copies"),
+        F.count(F.when(parse_event_time("time_stamp").isNull(), 1)).alias("undated"),
+        F.count(F.when(F.col("product_id").isNotNull() & canonical_uuid("product_id").isNull(), 1))
+        .alias("invalid_product"),
+        F.count(F.when(F.col("user_id").isNotNull() & F.col("_known").isNull(), 1)).alias("unknown_customer"))

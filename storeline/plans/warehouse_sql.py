@@ -583,3 +583,10 @@ def _profile_branch(feed: str, col: str, text: bool) -> str:
 FEED_QUALITY_PROFILE_SQL = " union all ".join(
     _profile_branch(feed, name, name not in TYPED_COLUMNS)
     for feed, headers in FEED_HEADERS.items() for _, name in headers)
+DELIVERY_QUALITY_SQL = _q("""
+select source_file, delivered_at, count(*) as lines, count(*) - count(distinct line_no) as copies,
+       count(*) filter (where """ + _time("time_stamp") + """ is null) as undated,
+       count(*) filter (where product_id is not null and """ + _uuid("product_id") + """ is null) as invalid_product,
+       count(*) filter (where user_id is not null and user_id not in (select customer_id from customers))
+         as unknown_customer
+from activity_feed group by 1, 2""")

@@ -51,6 +51,7 @@ CHECKED = [
     ("approx_heavy_products", W.APPROX_HEAVY_PRODUCTS_SQL),
     ("market_basket_pairs", W.MARKET_BASKET_PAIRS_SQL),
     ("feed_quality_profile", W.FEED_QUALITY_PROFILE_SQL),
+    ("delivery_quality", W.DELIVERY_QUALITY_SQL),
 ]
 
 
