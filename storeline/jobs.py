@@ -211,8 +211,7 @@ def product_rank_in_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def promo_code_usage(spark: SparkSession, root: str) -> DataFrame:
-    transactions = _transactions(spark, root)[3]
-    return M.promo_code_usage(E.build_discounts(transactions), transactions)
+    return M.promo_code_usage(_sales(spark, root))
 
 
 def payment_shipping_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -105,11 +105,15 @@ def product_rank_in_category(top_selling: DataFrame, k: int = 3) -> DataFrame:
             .select("category", "rank", "product_id", "total_sales", "total_revenue"))
 
 
-def promo_code_usage(discounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per promo code as written: uses, buyers, mean discount, revenue of those transactions."""
-    j = discounts.select("transaction_id", "promo_code_used", "discount_applied").join(
-        transactions.select("transaction_id", "customer_id", "purchase_amount_usd"), "transaction_id")
-    return j.groupBy("promo_code_used").agg(
+def promo_code_usage(transactions: DataFrame) -> DataFrame:
+    """Per promo code as written: uses, buyers, mean discount, revenue of those transactions.
+
+    A discount row is its own transaction's promo code and discount, so the
+    discounts-to-transactions join reduces to the transactions that name a
+    code: one aggregation, no join on transaction ids.
+    """
+    coded = transactions.where(F.col("promo_code_used").isNotNull())
+    return coded.groupBy("promo_code_used").agg(
         F.count(F.lit(1)).alias("transactions"), F.countDistinct("customer_id").alias("customers"),
         F.avg(F.col("discount_applied").cast("double")).alias("avg_discount"),
         F.sum("purchase_amount_usd").cast(REVENUE).alias("revenue"))
