@@ -6,7 +6,7 @@ refused input row with ``table_name``, ``reason``, ``source_feed`` and
 breaks. Parents are validated first and children are checked against the
 *accepted* parents, so a refused customer also refuses their events.
 
-Behaviour kept from the original load, on purpose:
+Deliberate rules of the load, which downstream reports rely on:
 
 * a transaction's amount, discount, promo code, payment method and shipping
   type are attributes of the *customer* row, repeated on each of their
