@@ -89,13 +89,16 @@ def parse_event_time(c: Column | str) -> Column:
     return F.when(iso != c, iso.try_cast("timestamp_ntz"))
 
 
-def extract_price(c: Column | str) -> Column:
+def extract_price(c: Column | str, strip_commas: bool = False) -> Column:
     """Selling price: the run of digits and commas after the first '$', as decimal(10,2).
 
-    A capture holding a comma ('$1,299.00') does not convert and gives NULL,
-    as does text without such a '$'.
+    By default a capture holding a comma ('$1,299.00') does not convert and
+    gives NULL; with ``strip_commas`` the commas are read as thousands
+    separators (1299.00). Text without such a '$' gives NULL.
     """
     captured = F.regexp_extract(_col(c), PRICE_PATTERN, 1)
+    if strip_commas:
+        captured = F.regexp_replace(captured, ",", "")
     return clean_decimal(captured, 10, 2)
 
 

@@ -28,7 +28,7 @@ from storeline.session import materialize
 from storeline import model
 from storeline.functions.clean import (
     canonical_uuid, clean_decimal, clean_integer, clean_rating, extract_price, fit_length,
-    is_valid_uuid, narrow_int, parse_event_time, too_long,
+    is_valid_uuid, narrow_int, parse_event_time, strip_space, too_long,
 )
 from storeline.operators.dedup import keep_first
 from storeline.operators.ids import assign_ids
@@ -36,6 +36,25 @@ from storeline.operators.ids import assign_ids
 REJECT_COLUMNS = ("table_name", "reason", "source_feed", "source_key")
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """Corrections to the load's deliberate rules; the defaults keep the rules as they are."""
+
+    # Interactions carry the feed's interaction type instead of the payment method.
+    interaction_type_from_feed: bool = False
+    # Keep only activity lines whose interaction type (trimmed, lower-cased) is listed; None keeps all.
+    event_types: tuple[str, ...] | None = None
+    # One product category row per category name, its id the md5 of the name, instead of one per product.
+    categories_by_name: bool = False
+    # Read thousands commas in prices ('$1,299.00' gives 1299.00) instead of refusing the price.
+    price_commas: bool = False
+    # Promo code texts that mean "no code" (for example 'No'); they give no discount row.
+    no_code_values: tuple[str, ...] = ()
+
+
+DEFAULT_OPTIONS = LoadOptions()
+
+
 def _first_reason(rules: list[tuple[str, Column]]) -> Column:
     """The name of the first rule whose condition holds, else NULL."""
     out = None
@@ -97,12 +116,12 @@ def build_customers(customer_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ---------------------------------------------------------------- products
 
-def typed_products(product_feed: DataFrame) -> DataFrame:
+def typed_products(product_feed: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Product feed rows typed as the warehouse stores them, plus raw id and ``delivered_at``."""
     return product_feed.select(
         canonical_uuid("product_id").alias("product_id"),
         "product_name", "brand_name", "category",
-        extract_price("selling_price").alias("selling_price"),
+        extract_price("selling_price", options.price_commas).alias("selling_price"),
         clean_integer("quantity").alias("quantity"),
         "model_number",
         clean_decimal("shipping_weight", 10).alias("shipping_weight"),
@@ -121,9 +140,10 @@ def product_rule() -> Column:
                           ("too_long", _any_too_long(model.PRODUCTS.limits))])
 
 
-def build_products(product_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def build_products(product_feed: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
+                   ) -> tuple[DataFrame, DataFrame]:
     """Products: canonical ids, parsed numbers, one row per product, breaches quarantined."""
-    typed = typed_products(product_feed).withColumn("_reason", product_rule())
+    typed = typed_products(product_feed, options).withColumn("_reason", product_rule())
     cols = model.PRODUCTS.columns
     bad = _rejects(typed.where(F.col("_reason").isNotNull()), "products", "product_feed",
                    F.col("_reason"), "_source_key")
@@ -134,8 +154,16 @@ def build_products(product_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept.select(*cols), bad.unionByName(dup)
 
 
-def build_product_categories(products: DataFrame) -> DataFrame:
-    """One row per product: its id as category id and its category text (NULL kept)."""
+def build_product_categories(products: DataFrame, by_name: bool = False) -> DataFrame:
+    """One row per product: its id as category id and its category text (NULL kept).
+
+    With ``by_name``, one row per category name instead, keyed by the md5 of
+    the name (products without a category give no row).
+    """
+    if by_name:
+        names = products.select(F.col("category").alias("category_name")).where(
+            F.col("category_name").isNotNull()).distinct()
+        return names.select(F.md5("category_name").alias("category_id"), "category_name")
     return products.select(F.col("product_id").alias("category_id"),
                            F.col("category").alias("category_name")).distinct()
 
@@ -164,13 +192,19 @@ def typed_activity(activity_feed: DataFrame) -> DataFrame:
 ACTIVITY_EVENT_COLUMNS = ("customer_id", "product_id_raw", "product_id", "purchase_date", "interaction_type")
 
 
-def activity_events(activity_feed: DataFrame, keep_source: bool = False) -> DataFrame:
+def activity_events(activity_feed: DataFrame, keep_source: bool = False,
+                    event_types: tuple[str, ...] | None = None) -> DataFrame:
     """Dated activity lines: customer, raw and canonical product id, event time, type.
 
-    Repeated and re-sent lines are kept; lines without a valid time are left out.
+    Repeated and re-sent lines are kept; lines without a valid time are left
+    out. With ``event_types``, only lines whose interaction type (trimmed,
+    lower-cased) is one of them are kept.
     """
     cols = list(ACTIVITY_EVENT_COLUMNS) + (["_source_key"] if keep_source else [])
-    return typed_activity(activity_feed).where(F.col("purchase_date").isNotNull()).select(*cols)
+    events = typed_activity(activity_feed).where(F.col("purchase_date").isNotNull())
+    if event_types is not None:
+        events = events.where(F.lower(strip_space("interaction_type")).isin(*[t.lower() for t in event_types]))
+    return events.select(*cols)
 
 
 def undated_rejects(activity_feed: DataFrame) -> DataFrame:
@@ -206,7 +240,7 @@ class Warehouse:
 
 
 def joined_activity(activity_feed: DataFrame, customer_feed: DataFrame, customers: DataFrame,
-                    products: DataFrame) -> DataFrame:
+                    products: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Dated events left-joined to every customer feed row of their customer, with parent checks.
 
     Adds ``_c_ok`` / ``_p_ok``: whether the customer / product id is an
@@ -217,7 +251,7 @@ def joined_activity(activity_feed: DataFrame, customer_feed: DataFrame, customer
     accepted_c = customers.select(F.col("customer_id").alias("_acid"), F.lit(True).alias("_c_ok"))
     attrs = purchase_attributes(customer_feed)
     attrs = attrs.join(accepted_c, attrs["_cid"] == accepted_c["_acid"], "left").drop("_acid")
-    events = activity_events(activity_feed, keep_source=True)
+    events = activity_events(activity_feed, keep_source=True, event_types=options.event_types)
     joined = events.join(attrs, events["customer_id"] == attrs["_cid"], "left").drop("_cid")
     accepted_p = products.select(F.col("product_id").alias("_apid"), F.lit(True).alias("_p_ok"))
     joined = joined.join(accepted_p, joined["product_id"] == accepted_p["_apid"], "left").drop("_apid")
@@ -238,12 +272,12 @@ def transaction_rule() -> Column:
     ])
 
 
-def interaction_rule() -> Column:
+def interaction_rule(type_column: str = "payment_method") -> Column:
     return _first_reason([
         ("invalid_id", _invalid_raw_id()),
         ("unknown_customer", F.col("customer_id").isNotNull() & ~F.col("_c_ok")),
         ("unknown_product", F.col("product_id").isNotNull() & ~F.col("_p_ok")),
-        ("too_long", too_long("payment_method", model.INTERACTIONS.limits["interaction_type"])),
+        ("too_long", too_long(type_column, model.INTERACTIONS.limits["interaction_type"])),
     ])
 
 
@@ -270,25 +304,37 @@ def transactions_from(joined: DataFrame, start: int | Column = 1, numbered: bool
     return numbered.select(*model.TRANSACTIONS.columns), rejects
 
 
-def interactions_from(joined: DataFrame, start: int | Column = 1) -> tuple[DataFrame, DataFrame]:
-    """Accepted interactions (the payment method as type), numbered densely, and refused rows."""
-    marked = joined.withColumn("_reason", interaction_rule())
+def interactions_from(joined: DataFrame, start: int | Column = 1, type_from_feed: bool = False
+                      ) -> tuple[DataFrame, DataFrame]:
+    """Accepted interactions, numbered densely, and refused rows.
+
+    The type is the joined payment method, or with ``type_from_feed`` the
+    feed's own interaction type.
+    """
+    type_column = "interaction_type" if type_from_feed else "payment_method"
+    marked = joined.withColumn("_reason", interaction_rule(type_column))
     rejects = _rejects(marked.where(F.col("_reason").isNotNull()), "interactions", "activity_feed",
                        F.col("_reason"), "_source_key")
     ok = marked.where(F.col("_reason").isNull()).select(
         F.col("purchase_date").alias("timestamp"), F.col("customer_id").alias("user_id"), "product_id",
-        fit_length("payment_method", model.INTERACTIONS.limits["interaction_type"]).alias("interaction_type"))
+        fit_length(type_column, model.INTERACTIONS.limits["interaction_type"]).alias("interaction_type"))
     numbered = assign_ids(ok, INTERACTION_ORDER, "interaction_id", start)
     return numbered.select(*model.INTERACTIONS.columns), rejects
 
 
-def build_discounts(transactions: DataFrame) -> DataFrame:
-    """The promo code and discount of every transaction that names a code ('No' included)."""
-    return transactions.where(F.col("promo_code_used").isNotNull()).select(*model.DISCOUNTS.columns)
+def build_discounts(transactions: DataFrame, no_code_values: tuple[str, ...] = ()) -> DataFrame:
+    """The promo code and discount of every transaction that names a code ('No' included).
+
+    Texts listed in ``no_code_values`` (compared exactly) count as no code.
+    """
+    coded = transactions.where(F.col("promo_code_used").isNotNull())
+    if no_code_values:
+        coded = coded.where(~F.col("promo_code_used").isin(*no_code_values))
+    return coded.select(*model.DISCOUNTS.columns)
 
 
 def build_warehouse(customer_feed: DataFrame, product_feed: DataFrame, activity_feed: DataFrame,
-                    checkpoint_joined: bool = True) -> Warehouse:
+                    checkpoint_joined: bool = True, options: LoadOptions = DEFAULT_OPTIONS) -> Warehouse:
     """All seven tables and the rejects of one load, as DataFrames (nothing written).
 
     The joined events feed both transactions and interactions; they are
@@ -296,13 +342,15 @@ def build_warehouse(customer_feed: DataFrame, product_feed: DataFrame, activity_
     re-reads them instead of re-running the join.
     """
     customers, c_rej = build_customers(customer_feed)
-    products, p_rej = build_products(product_feed)
-    joined = joined_activity(activity_feed, customer_feed, customers, products)
+    products, p_rej = build_products(product_feed, options)
+    joined = joined_activity(activity_feed, customer_feed, customers, products, options)
     if checkpoint_joined:
         joined = materialize(joined)
     transactions, t_rej = transactions_from(joined)
-    interactions, i_rej = interactions_from(joined)
+    interactions, i_rej = interactions_from(joined, type_from_feed=options.interaction_type_from_feed)
     rejects = (c_rej.unionByName(p_rej).unionByName(undated_rejects(activity_feed))
                .unionByName(t_rej).unionByName(i_rej))
-    return Warehouse(customers, products, transactions, interactions, build_discounts(transactions),
-                     build_product_categories(products), build_product_variants(products), rejects)
+    return Warehouse(customers, products, transactions, interactions,
+                     build_discounts(transactions, options.no_code_values),
+                     build_product_categories(products, options.categories_by_name),
+                     build_product_variants(products), rejects)

@@ -63,7 +63,7 @@ def _write(store: TableStore, name: str, df: DataFrame, key: str, partitioned: b
 
 
 def load_warehouse(spark: SparkSession, feeds: Feeds, out: str, interrupt_after: int | None = None,
-                   settings: dict | None = None) -> DataFrame:
+                   settings: dict | None = None, options: E.LoadOptions = E.DEFAULT_OPTIONS) -> DataFrame:
     """Load the feeds into the store at ``out`` and report rows written and rejected per table.
 
     ``interrupt_after`` stops the load after that many tables have been
@@ -71,10 +71,10 @@ def load_warehouse(spark: SparkSession, feeds: Feeds, out: str, interrupt_after:
     rehearsal of a crash); run the load again to finish it.
     """
     store = TableStore(spark, out)
-    key = run_key(spark, feeds, settings)
+    key = run_key(spark, feeds, {**(settings or {}), "options": repr(options)})
     done = {n for n, e in store.manifest()["tables"].items() if e.get("run") == key}
 
-    wh = E.build_warehouse(feeds.customer, feeds.product, feeds.activity)
+    wh = E.build_warehouse(feeds.customer, feeds.product, feeds.activity, options=options)
     frames = wh.tables()
     published = 0
     frames[REJECTS] = wh.rejects
@@ -85,7 +85,7 @@ def load_warehouse(spark: SparkSession, feeds: Feeds, out: str, interrupt_after:
         df = frames[name]
         if name == "discounts":
             # Discounts come from the transactions this run stored.
-            df = E.build_discounts(store.read("transactions"))
+            df = E.build_discounts(store.read("transactions"), options.no_code_values)
         entry = _write(store, name, df, key, partitioned=(name == "transactions"))
         if interrupt_after is not None and published >= interrupt_after:
             raise LoadInterrupted(f"stopped before publishing {name}")

@@ -83,13 +83,17 @@ class TableStore:
 
     def stage(self, name: str, df: DataFrame, partition_by: str | None = None,
               sort_within: tuple[str, ...] = ()) -> Segment:
-        """Write ``df`` as a new, unpublished segment of table ``name``."""
+        """Write ``df`` as a new, unpublished segment of table ``name``.
+
+        A partitioned table is not shuffled by its partition column (one
+        period can hold a fifth of all rows); every task sorts its rows by the
+        partition column first, so it writes one period's file at a time.
+        """
         path = f"{self.root}/{name}/v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         out = df
-        if partition_by:
-            out = out.repartition(partition_by)
-        if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
+        order = ((partition_by,) if partition_by else ()) + tuple(sort_within)
+        if order:
+            out = out.sortWithinPartitions(*order)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -101,6 +105,12 @@ class TableStore:
         return {"segments": [{"path": s.path, "partition_by": s.partition_by} for s in segments],
                 "schema": schema, **extra}
 
+    def reset(self, name: str, schema) -> None:
+        """Replace table ``name`` with an empty table of ``schema``, ready for appends."""
+        empty = self.spark.createDataFrame([], schema)
+        seg = self.stage(name, empty)
+        self.publish({name: TableStore.entry_of([seg], schema.json())})
+
     def read(self, name: str, periods: list[str] | None = None) -> DataFrame:
         """The current version of table ``name``; ``periods`` limits a partitioned table's folders."""
         entry = self.entry(name)
