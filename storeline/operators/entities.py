@@ -343,6 +343,9 @@ def build_warehouse(customer_feed: DataFrame, product_feed: DataFrame, activity_
     """
     customers, c_rej = build_customers(customer_feed)
     products, p_rej = build_products(product_feed, options)
+    if checkpoint_joined:
+        # Small tables read by the join, the rejects, the stored tables and the views: keep them in memory.
+        customers, products = customers.persist(), products.persist()
     joined = joined_activity(activity_feed, customer_feed, customers, products, options)
     if checkpoint_joined:
         joined = materialize(joined)
