@@ -47,15 +47,21 @@ def upsert_latest(stored: DataFrame | None, delivery: DataFrame, key: list[str],
     return kept
 
 
-def customer_history(customer_feed: DataFrame) -> DataFrame:
-    """Every version of each customer's attributes with its validity interval."""
+def customer_observations(customer_feed: DataFrame) -> DataFrame:
+    """Distinct (customer, delivery time, attributes) rows of valid customer deliveries."""
     rows, _ = valid_customer_rows(customer_feed)
-    rows = rows.distinct()
-    prev = with_previous(rows, ["customer_id"], ["delivered_at", *CUSTOMER_ATTRIBUTES], list(CUSTOMER_ATTRIBUTES))
+    return rows.select("customer_id", *CUSTOMER_ATTRIBUTES, "delivered_at").distinct()
+
+
+def versions_of(observations: DataFrame) -> DataFrame:
+    """Every version of each customer's attributes with its validity interval, from observations."""
+    prev = with_previous(observations, ["customer_id"], ["delivered_at", *CUSTOMER_ATTRIBUTES],
+                         list(CUSTOMER_ATTRIBUTES))
     changed = ~F.col("_has_prev")
     for a in CUSTOMER_ATTRIBUTES:
         changed = changed | ~F.col(a).eqNullSafe(F.col("prev_" + a))
-    versions = prev.where(changed).select("customer_id", *CUSTOMER_ATTRIBUTES, F.col("delivered_at").alias("valid_from"))
+    versions = prev.where(changed).select("customer_id", *CUSTOMER_ATTRIBUTES,
+                                          F.col("delivered_at").alias("valid_from"))
     # Versions are far fewer than delivered rows, so a per-customer window over them is small.
     w = Window.partitionBy("customer_id").orderBy("valid_from")
     return versions.select(
@@ -64,6 +70,29 @@ def customer_history(customer_feed: DataFrame) -> DataFrame:
         F.lead("valid_from").over(w).isNull().alias("is_current"))
 
 
+def customer_history(customer_feed: DataFrame) -> DataFrame:
+    """Every version of each customer's attributes with its validity interval."""
+    return versions_of(customer_observations(customer_feed))
+
+
+def merge_customer_history(observations: DataFrame, history: DataFrame, delivery: DataFrame
+                           ) -> tuple[DataFrame, DataFrame]:
+    """Merge one customer delivery into a stored history; returns (observations, history) after it.
+
+    Only customers named in the delivery are recomputed: their stored
+    observations plus the new rows give their versions (a late, older
+    delivery may split a version, so observations are kept, not just
+    versions); every other customer's versions are kept as they are.
+    Merging the same delivery again changes nothing.
+    """
+    new_obs = customer_observations(delivery)
+    touched = new_obs.select("customer_id").distinct()
+    obs = observations.unionByName(new_obs).distinct()
+    affected = obs.join(touched, "customer_id", "left_semi")
+    kept = history.join(touched, "customer_id", "left_anti")
+    return obs, kept.unionByName(versions_of(affected))
+
+
 def product_price_history(product_feed: DataFrame) -> DataFrame:
     """Each change of a product's selling price across deliveries (the first price included)."""
     rows = product_feed.select(canonical_uuid("product_id").alias("product_id"), "delivered_at",

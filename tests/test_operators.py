@@ -139,3 +139,19 @@ def test_rekey_chains_with_cycle(spark):
     req = spark.createDataFrame(rows, "request_id long, entity string, action string, old_key string, new_key string")
     got = {r["old_key"]: (r["final_key"], r["steps"], r["cyclic"]) for r in rekey_chains(req).collect()}
     assert got == {"1": ("4", 1, False), "2": ("3", 1, False), "7": (None, None, True), "8": (None, None, True)}
+
+
+def test_history_merge_equals_rebuild(spark, small):
+    from storeline.operators import history as H
+    from storeline.sources.feeds import read_table
+    feed = read_table(spark, small, "customer_feed")
+    cut = F.col("delivered_at") < F.lit("2023-06-01").cast("timestamp_ntz")
+    early, late = feed.where(cut), feed.where(~cut)
+    obs = H.customer_observations(early)
+    hist = H.versions_of(obs)
+    # Deliver the later rows in two parts, the second part older than the first.
+    mid = F.col("delivered_at") < F.lit("2023-10-01").cast("timestamp_ntz")
+    for part in (late.where(~mid), late.where(mid), late.where(mid)):
+        obs, hist = H.merge_customer_history(obs, hist, part)
+    rebuilt = H.customer_history(feed)
+    assert sorted(map(_sort_key, hist.collect())) == sorted(map(_sort_key, rebuilt.collect()))
