@@ -138,32 +138,39 @@ def activity_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers: typed, one row per customer id, rows breaking keys or length limits quarantined."""
     return E.build_customers(read_table(spark, root, "customer_feed"))[0]
 
 
 def build_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products: canonical ids, parsed prices and numbers, one row per product, bad rows quarantined."""
     return E.build_products(read_table(spark, root, "product_feed"))[0]
 
 
 def build_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions: dated events with their customer's purchase attributes, validated and numbered."""
     return _transactions(spark, root)[3]
 
 
 def build_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Interactions: the joined events with looser key rules, the payment method as type."""
     f, customers, products = _customers_products(spark, root)
     joined = E.joined_activity(f.activity, f.customer, customers, products)
     return E.interactions_from(joined)[0]
 
 
 def build_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Discounts: promo code and discount of every transaction that names a code."""
     return E.build_discounts(_transactions(spark, root)[3])
 
 
 def build_product_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Product categories, one row per product keyed by its id."""
     return E.build_product_categories(build_products(spark, root))
 
 
 def build_product_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Size, colour and stock per product, with defaults for missing values."""
     return E.build_product_variants(build_products(spark, root))
 
 
@@ -177,6 +184,7 @@ def assign_activity_ids(spark: SparkSession, root: str, start: int = 1) -> DataF
 # ------------------------------------------------------------ views and marts
 
 def top_selling_products(spark: SparkSession, root: str) -> DataFrame:
+    """The top-selling products view: sales and revenue per product, most sold first."""
     return _top_selling(spark, root, ordered=True)
 
 
@@ -186,72 +194,89 @@ def entry_top_sellers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The customer sales summary view: transactions, spend and rating per buyer."""
     return _summary(spark, root)
 
 
 def top_k_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-selling products with their rank."""
     return M.top_k_products(_top_selling(spark, root), 10)
 
 
 def preview_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Five rows each of customers, products and transactions, smallest keys first."""
     _, customers, products, transactions = _transactions(spark, root)
     return M.preview_tables(customers, products, transactions)
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions, buyers and revenue per calendar day."""
     return M.daily_sales(_sales(spark, root))
 
 
 def running_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative and trailing seven-day revenue and sales per day."""
     return M.running_revenue(M.daily_sales(_sales(spark, root)))
 
 
 def product_rank_in_category(spark: SparkSession, root: str) -> DataFrame:
+    """The three best-selling products of every category."""
     return M.product_rank_in_category(_top_selling(spark, root))
 
 
 def promo_code_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Uses, buyers, mean discount and revenue per promo code as written."""
     return M.promo_code_usage(_sales(spark, root))
 
 
 def payment_shipping_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions, revenue and share per payment method and shipping type."""
     return M.payment_shipping_mix(_sales(spark, root))
 
 
 def location_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers, sales and revenue per place, spelling variants of one place merged."""
     return M.location_sales(_summary(spark, root))
 
 
 def brand_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Products sold, sales, revenue and best seller per brand."""
     return M.brand_sales(_top_selling(spark, root))
 
 
 def customer_first_last_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """First and last purchase, transactions, products and active days per customer."""
     return M.customer_first_last_purchase(_sales(spark, root))
 
 
 def category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Products sold, sales and revenue per category."""
     _, _, products, transactions = _transactions(spark, root, numbered=False)
     return M.category_sales(transactions, products)
 
 
 def demographic_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers, sales and revenue per age and gender."""
     return M.demographic_sales(_summary(spark, root))
 
 
 def interaction_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Events, users and products per stored interaction type."""
     return M.interaction_breakdown(build_interactions(spark, root))
 
 
 def product_sales_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and revenue per product and calendar month."""
     return M.product_sales_over_time(_sales(spark, root))
 
 
 def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and revenue for all groupings of period, payment method and shipping type."""
     return M.sales_cube(_sales(spark, root))
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per customer: attributes, purchases, interactions and discounts."""
     f, customers, products = _customers_products(spark, root)
     joined = materialize(E.joined_activity(f.activity, f.customer, customers, products))
     transactions, _ = E.transactions_from(joined)
@@ -260,49 +285,59 @@ def customer_360(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer with quintile scores."""
     return M.rfm_scores(_sales(spark, root))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention of customers by the month of their first purchase."""
     return M.cohort_retention(_sales(spark, root))
 
 
 # ------------------------------------------------------------ activity feed analyses
 
 def duplicate_activity_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Activity lines delivered more than once, and whether the copies agree."""
     return A.duplicate_activity_lines(read_table(spark, root, "activity_feed"))
 
 
 def late_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late activity lines arrive after their event, per event day."""
     return A.late_activity_report(read_table(spark, root, "activity_feed"))
 
 
 def repeat_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Customer and product pairs bought on two or more days, from the feed's purchases."""
     return A.repeat_purchases(read_table(spark, root, "activity_feed"))
 
 
 def funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """View, add-to-cart and purchase funnel per product."""
     return A.funnel_conversion(read_table(spark, root, "activity_feed"))
 
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """User sessions split after thirty minutes of silence."""
     return A.user_sessions(read_table(spark, root, "activity_feed"))
 
 
 # ------------------------------------------------------------ integrity and profiles
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values that two or more candidate rows hold, before the duplicate rule."""
     f = load_feeds(spark, root)
     return I.duplicate_keys(f.customer, f.product)
 
 
 def null_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a NULL key column per table, before quarantine."""
     f, customers, products = _customers_products(spark, root)
     joined = E.joined_activity(f.activity, f.customer, customers, products)
     return I.null_keys(f.customer, f.product, joined)
 
 
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows whose foreign key has no accepted parent, per foreign key."""
     f, customers, products = _customers_products(spark, root)
     joined = materialize(E.joined_activity(f.activity, f.customer, customers, products))
     transactions, _ = E.transactions_from(joined)
@@ -311,38 +346,46 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overlong_values(spark: SparkSession, root: str) -> DataFrame:
+    """Feed values longer than the column they fill."""
     return I.overlong_values(load_feeds(spark, root).by_name())
 
 
 def reject_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every refused feed row with its target table and the first rule it broke."""
     f = load_feeds(spark, root)
     return E.build_warehouse(f.customer, f.product, f.activity).rejects
 
 
 def feed_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULLs, blanks, distinct values and text lengths per feed column."""
     return P.feed_quality_profile(load_feeds(spark, root).by_name())
 
 
 def variant_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Count, minimum and maximum of variant size, colour and stock, as text."""
     return P.variant_profile(E.build_product_variants(build_products(spark, root)))
 
 
 # ------------------------------------------------------------ history and merges
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer's attributes with its validity interval."""
     return H.customer_history(read_table(spark, root, "customer_feed"))
 
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of a product's selling price across deliveries."""
     return H.product_price_history(read_table(spark, root, "product_feed"))
 
 
 def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Current customers: each customer's latest valid delivery."""
     rows, _ = H.valid_customer_rows(read_table(spark, root, "customer_feed"))
     return H.upsert_latest(None, rows, ["customer_id"], list(model.CUSTOMERS.columns))
 
 
 def upsert_products(spark: SparkSession, root: str) -> DataFrame:
+    """Current products: each product's latest valid delivery, whatever form its id took."""
     rows, _ = H.valid_product_rows(read_table(spark, root, "product_feed"))
     return H.upsert_latest(None, rows, ["product_id"], list(model.PRODUCTS.columns))
 
@@ -435,31 +478,38 @@ def rekey_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ estimates and learned jobs
 
 def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per product."""
     return X.approx_distinct_users(read_table(spark, root, "activity_feed"))
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile purchase amount per payment method."""
     return X.approx_amount_quantiles(_sales(spark, root))
 
 
 def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products drawing at least one percent of all activity."""
     return X.heavy_products(read_table(spark, root, "activity_feed"))
 
 
 def market_basket_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs bought together by one customer on one day, with support, confidence, lift."""
     return X.market_basket_pairs(_sales(spark, root))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Five customer segments by recency, frequency and spend (k-means)."""
     return L.customer_segments(M.rfm_scores(_sales(spark, root)))
 
 
 def subscription_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of an active subscription per odd-id customer, learned on even ids."""
     f = load_feeds(spark, root)
     return L.subscription_propensity(build_customers(spark, root), customer_360(spark, root), f.activity)
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten recommended products per user from views, carts and purchases (ALS)."""
     return L.product_recommendations(read_table(spark, root, "activity_feed"), build_products(spark, root))
 
 
