@@ -37,15 +37,17 @@ class LoadInterrupted(RuntimeError):
 
 
 def run_key(spark: SparkSession, feeds: Feeds, settings: dict | None = None) -> str:
-    """A digest of the feeds' input files (path, size, modification time) and the load settings."""
-    from storeline.session import hadoop_fs
+    """A digest of the feeds' plans, input file names and sizes, and the load settings.
+
+    Everything comes from the file listing Spark already made for the scans
+    (names, and the total size in the plan statistics), so no file is
+    opened or asked about again, however many files the feeds have.
+    """
     parts = [VERSION, json.dumps(settings or {}, sort_keys=True)]
     for name, df in sorted(feeds.by_name().items()):
-        parts.append(f"{name}|plan|{df.semanticHash()}")
-        for path in sorted(df.inputFiles()):
-            fs, hpath = hadoop_fs(spark, path)
-            st = fs.getFileStatus(hpath)
-            parts.append(f"{name}|{path}|{st.getLen()}|{st.getModificationTime()}")
+        files = hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        parts.append(f"{name}|{df.semanticHash()}|{files}|{size}")
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 
