@@ -79,6 +79,17 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def staged(df: DataFrame, label: str = "stage") -> DataFrame:
+    """``df`` computed once into a Parquet table in the shared folder, and read back from there.
+
+    Later plans read only the columns they need, and a lost executor never
+    re-runs the plan that made the rows.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut ``df``'s lineage with a reliable checkpoint in the shared folder, computing it once.
 
