@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeline.llm.exact_duplicates import exact_duplicates
+from storeline.llm.license_scan import scan_licenses
 from storeline.llm.line_templates import drop_recurring_lines
 from storeline.llm.mixing import mix_sources
 from storeline.llm.near_duplicates import near_duplicates
 from storeline.llm.packing import pack_documents
+from storeline.llm.quality_model import score_quality
 from storeline.llm.repetition import repetition_report
+from storeline.llm.toxicity import score_toxicity
+from storeline.llm.warc import read_archives, write_archives
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +46,31 @@ def recurring_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats itself, and whether it passes the quality rules."""
     return repetition_report(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document; a third of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scores = score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), train=~held_out)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected toxicity of each document."""
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text, and which one of each is kept."""
+    return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences whose notices stand in documents."""
+    return scan_licenses(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the records of all pages say once written to WARC archives and read back."""
+    records = read_archives(write_archives(_table(spark, folder, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -1,12 +1,12 @@
 """Near-duplicate documents: equal up to a few words, found with SetSketches.
 
 Each text becomes the set of its five-word shingles, and each set a SetSketch:
-64 registers, each the smallest of the shingles' exponential variables on a
+140 registers, each the smallest of the shingles' exponential variables on a
 logarithmic scale. Registers of equal sets are equal, and those of similar sets mostly are, so
-documents that agree in one of 16 bands of four registers are compared. Of
+documents that agree in one of 28 bands of five registers are compared. Of
 those, the likelihood of how many registers are larger, smaller or equal gives an estimate
 of the similarity; pairs that may reach the threshold are then confirmed on
-their full shingle sets. A pair right at a similarity of 0.85 is missed with a chance below 1 in 100,000.
+their full shingle sets. A pair right at a similarity of 0.8 is missed with a chance below 2 in 100,000.
 
 Documents with equal sets count once, whatever their number, and buckets too
 large for one task are compared block by block, so no pair is left out.
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from storeline.llm.words import Words, chunks, mix
 from storeline.operators.components import connected_components
-from storeline.session import staged
+from storeline.session import broadcast_if_small, staged
 
-BANDS, ROWS = 16, 4
+BANDS, ROWS = 28, 5
 REGISTERS = BANDS * ROWS
 #: Base of the registers' scale: a step of one register is a factor of 1.2 in the minimum.
 BASE = 1.2
@@ -68,8 +68,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, key: s
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns as they were."""
-    dropped = near_duplicates(docs, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = staged(near_duplicates(docs, percent).where("not kept").select("doc_id").distinct(), "dropped")
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 # ---------------------------------------------------------------- sketches
@@ -96,7 +96,7 @@ def _sequence(hashes: np.ndarray) -> np.uint64:
 
 
 def sketch(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Registers (texts x 64, bytes) of texts that all have shingles."""
+    """Registers (texts x 140, bytes) of texts that all have shingles."""
     lowest = np.empty((REGISTERS, len(bounds) - 1), np.uint64)
     for i in range(REGISTERS):
         lowest[i] = np.minimum.reduceat(hashes * _FACTORS[i] + _SHIFTS[i], bounds[:-1])
@@ -128,7 +128,7 @@ def _sketcher(shingle: int):
 # ---------------------------------------------------------------- candidates
 
 def likely_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """Most likely Jaccard similarity of sets of known sizes, from their registers (pairs x 64).
+    """Most likely Jaccard similarity of sets of known sizes, from their registers (pairs x 140).
 
     The chance that a register of the first set is the larger one depends on the share of the union
     that only the first set holds; the similarity that explains the three counts best is found by golden-section search.
@@ -153,15 +153,21 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.nda
     return (low + high) / 2
 
 
+def banded(registers: np.ndarray) -> np.ndarray:
+    """The registers of each band as one number (texts x bands)."""
+    padded = np.zeros((registers.size // REGISTERS, BANDS, 8), np.uint8)
+    padded[:, :, :ROWS] = registers.reshape(-1, BANDS, ROWS)
+    return padded.view("<u8")[:, :, 0]
+
+
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """(bucket, part, id): documents to compare with each other on their full sets."""
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            registers = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, BANDS, ROWS)
-            packed = np.ascontiguousarray(registers).view("<u4")[:, :, 0].astype(np.uint64)
-            keys = mix(packed | (np.arange(BANDS, dtype=np.uint64) << np.uint64(32)))
+            packed = banded(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8))
+            keys = mix(packed | (np.arange(BANDS, dtype=np.uint64) << np.uint64(8 * ROWS)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), BANDS)),
                  pa.array(keys.reshape(-1).astype(np.int64)),
@@ -213,14 +219,14 @@ def _estimator(percent: int):
         """(row, part) of documents with a possible partner; parts split what is too large to hold at once."""
         n = group.column("n").to_numpy()
         registers = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        banded = np.ascontiguousarray(registers).view("<u4")
+        bands = banded(registers)
         band = group.column("band")[0].as_py()
         part = (np.cumsum(n) // (BLOCK_SHINGLES // 2)).astype(np.int64)
         found = set()
         for i in range(1, len(n)):
             near = np.minimum(n[:i], n[i]) * 100 >= percent * np.maximum(n[:i], n[i])
             if band:  # an earlier band that both share has them already
-                near &= ~(banded[:i, :band] == banded[i, :band]).any(1)
+                near &= ~(bands[:i, :band] == bands[i, :band]).any(1)
             rows = np.flatnonzero(near)
             if len(rows):
                 mine = np.broadcast_to(registers[i], (len(rows), REGISTERS))
@@ -270,7 +276,8 @@ def _confirmed(texts: DataFrame, candidates: DataFrame, percent: int, shingle: i
         yield _longs(a=a, b=b)
 
     found = staged(candidates, "candidates")
-    chosen = found.join(texts, "id").select("bucket", "part", "id", "text")
+    named = texts.join(broadcast_if_small(found.select("id").distinct()), "id", "left_semi")
+    chosen = found.join(named, "id").select("bucket", "part", "id", "text")
     return (chosen.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id")
             .mapInArrow(run, "a bigint, b bigint"))
 
