@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -90,6 +91,14 @@ def staged(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """A staged table of a few narrow columns, marked for broadcast if it has no more than ``rows`` rows.
+
+    A larger one is returned as it is, and Spark shuffles both sides of the join.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut ``df``'s lineage with a reliable checkpoint in the shared folder, computing it once.
 
