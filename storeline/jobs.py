@@ -404,6 +404,11 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return W.load_warehouse(spark, load_feeds(spark, root), fresh_dir(spark, "warehouse"))
 
 
+def reset_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Empty a loaded warehouse, ready for a fresh load; rows before and after per table and view."""
+    return W.reset_warehouse(loaded_store(spark, root))
+
+
 def resume_load(spark: SparkSession, root: str) -> DataFrame:
     """A load stopped after three tables (the fourth written, not published), then run again."""
     out = fresh_dir(spark, "warehouse")

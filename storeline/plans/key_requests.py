@@ -1,9 +1,10 @@
 """Key-change jobs on a stored warehouse: deletes, re-keys and their reports.
 
 Every job reads the current tables from the store, writes the changed
-tables to new folders and publishes them (with the request outcomes) in one
+tables to new folders and publishes them, with both sales views and the request outcomes, in one
 manifest switch, so readers move from the old warehouse to the new one at
-once and no job overwrites a table it is reading.
+once and no job overwrites a table it is reading. Outcomes are kept for good, and a
+request that has one is not applied again.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from pyspark.sql import functions as F
 from storeline.session import materialize
 from storeline import model
 from storeline.operators import keys as K
-from storeline.plans.warehouse import stored_tables
+from storeline.plans.warehouse import staged_views, stored_tables
 from storeline.sources.storage import TableStore, with_period
 
 OUTCOMES = "key_request_outcomes"
 
 
 def _publish(store: TableStore, tables: dict[str, DataFrame], changed: list[str], outcomes: DataFrame) -> None:
-    entries = {}
+    entries, now = {}, stored_tables(store)
     for name in changed:
         df = tables[name]
         if name == "transactions":
@@ -29,12 +30,26 @@ def _publish(store: TableStore, tables: dict[str, DataFrame], changed: list[str]
             seg = store.stage(name, df, partition_by="period", sort_within=("product_id", "purchase_date"))
         else:
             seg = store.stage(name, df)
-        entries[name] = TableStore.entry_of([seg], df.schema.json())
-    seg = store.stage(OUTCOMES, outcomes)
-    entries[OUTCOMES] = TableStore.entry_of([seg], outcomes.schema.json())
+        kept = {k: v for k, v in store.entry(name).items() if k == "options"}
+        entries[name] = TableStore.entry_of([seg], df.schema.json(), **kept)
+        now[name] = store.spark.read.schema(tables[name].schema).parquet(seg.path)
+    entries |= staged_views(store, now)
+    entry = TableStore.entry_of([store.stage(OUTCOMES, outcomes)], outcomes.schema.json())
+    if store.has(OUTCOMES):
+        entry["segments"] = store.entry(OUTCOMES)["segments"] + entry["segments"]
+    entries[OUTCOMES] = entry
     store.publish(entries)
 
 
+def _split(store: TableStore, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Requests still to be applied, and the stored outcomes of the others."""
+    if not store.has(OUTCOMES):
+        return requests, store.spark.createDataFrame([], K.RESOLVED)
+    known = store.read(OUTCOMES)
+    return (requests.join(known, "request_id", "left_anti"),
+            known.join(requests.select("request_id"), "request_id", "left_semi"))
+
+
 def _resolve(tables, requests, actions, cascade_all):
     return materialize(K.resolve_requests(requests, tables["customers"], tables["products"],
                                           tables["interactions"], tables["product_variants"], actions, cascade_all))
@@ -43,10 +58,11 @@ def _resolve(tables, requests, actions, cascade_all):
 def cascade_delete(store: TableStore, requests: DataFrame) -> DataFrame:
     """Apply delete requests as the warehouse's references allow; one outcome row per request."""
     tables = stored_tables(store)
-    resolved = _resolve(tables, requests.where(F.col("action") == "delete"), ("delete",), False)
+    requests, earlier = _split(store, requests.where(F.col("action") == "delete"))
+    resolved = _resolve(tables, requests, ("delete",), False)
     removed = K.removal_counts(resolved, tables)
     changed = K.apply_key_map(tables, K.key_map(resolved), cascade_all=False)
-    report = (resolved.join(removed, "request_id", "left")
+    report = (resolved.unionByName(earlier).join(removed, "request_id", "left")
               .select("request_id", "entity", F.col("old_key").alias("key"), "outcome",
                       F.coalesce("transactions_removed", F.lit(0)).alias("transactions_removed"),
                       F.coalesce("discounts_removed", F.lit(0)).alias("discounts_removed")))
@@ -57,10 +73,12 @@ def cascade_delete(store: TableStore, requests: DataFrame) -> DataFrame:
 def cascade_update(store: TableStore, requests: DataFrame) -> DataFrame:
     """Apply re-key requests where nothing blocks them; one outcome row per request."""
     tables = stored_tables(store)
-    resolved = _resolve(tables, requests.where(F.col("action") == "rekey"), ("rekey",), False)
+    requests, earlier = _split(store, requests.where(F.col("action") == "rekey"))
+    resolved = _resolve(tables, requests, ("rekey",), False)
     per_key = K.transactions_per_key(tables["transactions"])
     changed = K.apply_key_map(tables, K.key_map(resolved), cascade_all=False)
-    report = (resolved.join(per_key, ["entity", "origin"], "left")
+    counted = resolved.join(per_key, ["entity", "origin"], "left")
+    report = (counted.unionByName(earlier, allowMissingColumns=True)
               .select("request_id", "entity", "old_key", "new_key", "outcome",
                       F.when(F.col("outcome") == "rekeyed", F.coalesce("n", F.lit(0))).otherwise(F.lit(0))
                       .cast("bigint").alias("transactions_changed")))
@@ -71,6 +89,7 @@ def cascade_update(store: TableStore, requests: DataFrame) -> DataFrame:
 def apply_key_requests(store: TableStore, requests: DataFrame) -> DataFrame:
     """Apply every request in order, cascading to all children; rows per table afterwards."""
     tables = stored_tables(store)
+    requests, _ = _split(store, requests)
     resolved = _resolve(tables, requests, ("delete", "rekey"), True)
     changed = K.apply_key_map(tables, K.key_map(resolved), cascade_all=True)
     _publish(store, changed, [t.name for t in model.TABLES], resolved)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ from storeline.session import materialize
 from storeline import model
 from storeline.operators import entities as E
 from storeline.plans import marts as M
+from storeline.sources.csv_feeds import check_headers, read_csv_feed
 from storeline.sources.feeds import Feeds
 from storeline.sources.storage import Segment, TableStore, with_period
 
 REJECTS = "rejects"
 DELIVERIES = "deliveries"
+REFUSED = "refused_files"
 VERSION = "1"
 
 
@@ -37,17 +40,19 @@ class LoadInterrupted(RuntimeError):
 
 
 def run_key(spark: SparkSession, feeds: Feeds, settings: dict | None = None) -> str:
-    """A digest of the feeds' plans, input file names and sizes, and the load settings.
+    """A digest of the path, length and modification time of every input file, and of the load settings.
 
-    Everything comes from the file listing Spark already made for the scans
-    (names, and the total size in the plan statistics), so no file is
-    opened or asked about again, however many files the feeds have.
+    It is the same in every process, and changes when a file is replaced by
+    another of the same name and size. Spark lists and digests the files; feeds that come
+    from no files are known by their rows.
     """
     parts = [VERSION, json.dumps(settings or {}, sort_keys=True)]
     for name, df in sorted(feeds.by_name().items()):
-        files = hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        parts.append(f"{name}|{df.semanticHash()}|{files}|{size}")
+        files = df.inputFiles()
+        if files:  # the files' contents aren't read: only their listing is selected
+            df = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+        mark = F.xxhash64(*df.columns)
+        parts.append(f"{name}|{tuple(df.agg(F.count('*'), F.bit_xor(mark), F.sum(mark % 1_000_003)).first())}")
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 
@@ -75,6 +80,8 @@ def load_warehouse(spark: SparkSession, feeds: Feeds, out: str, interrupt_after:
     store = TableStore(spark, out)
     key = run_key(spark, feeds, {**(settings or {}), "options": repr(options)})
     done = {n for n, e in store.manifest()["tables"].items() if e.get("run") == key}
+    if done >= {REJECTS, DELIVERIES, *(t.name for t in model.TABLES), *model.VIEW_NAMES}:
+        return load_report(store)
 
     wh = E.build_warehouse(feeds.customer, feeds.product, feeds.activity, options=options)
     frames = wh.tables()
@@ -88,7 +95,7 @@ def load_warehouse(spark: SparkSession, feeds: Feeds, out: str, interrupt_after:
         if name == "discounts":
             # Discounts come from the transactions this run stored.
             df = E.build_discounts(store.read("transactions"), options.no_code_values)
-        entry = _write(store, name, df, key, partitioned=(name == "transactions"))
+        entry = _write(store, name, df, key, partitioned=(name == "transactions")) | {"options": asdict(options)}
         if interrupt_after is not None and published >= interrupt_after:
             raise LoadInterrupted(f"stopped before publishing {name}")
         store.publish({name: entry})
@@ -117,17 +124,17 @@ def refresh_sales_views(store: TableStore, run: str | None = None, skip_if_run:
     """Rebuild both sales views from the stored tables and publish the new snapshots together."""
     if skip_if_run and run and all(store.has(v) and store.entry(v).get("run") == run for v in model.VIEW_NAMES):
         return view_report(store)
-    t = stored_tables(store)
+    store.publish(staged_views(store, stored_tables(store), run))
+    return view_report(store)
+
+
+def staged_views(store: TableStore, tables: dict[str, DataFrame], run: str | None = None) -> dict[str, dict]:
+    """Entries of both sales views over ``tables``, written but not yet published."""
     views = {
-        "top_selling_products": M.top_selling_products(t["transactions"], t["products"], ordered=False),
-        "customer_sales_summary": M.customer_sales_summary(t["customers"], t["transactions"]),
+        "top_selling_products": M.top_selling_products(tables["transactions"], tables["products"], ordered=False),
+        "customer_sales_summary": M.customer_sales_summary(tables["customers"], tables["transactions"]),
     }
-    entries = {}
-    for name, df in views.items():
-        seg = store.stage(name, df)
-        entries[name] = TableStore.entry_of([seg], _schema_json(df), run=run)
-    store.publish(entries)
-    return view_report(store)
+    return {name: TableStore.entry_of([store.stage(name, df)], _schema_json(df), run=run) for name, df in views.items()}
 
 
 def view_report(store: TableStore) -> DataFrame:
@@ -177,24 +184,30 @@ def append_activity(store: TableStore, customer_feed: DataFrame, activity: DataF
     Deliveries (source_file, delivered_at) already stored are skipped, so
     appending the same delivery twice changes nothing. New transactions and
     interactions are numbered after the stored maximum by the usual order;
-    discounts come from the new transactions only. The new segments, the
-    delivery list and both updated views are published in one switch.
+    discounts come from the new transactions only. The rules are those the
+    warehouse was loaded with. The new segments, the
+    delivery list and both updated views are published in one switch, and the
+    changed tables no longer count as the outcome of the load, so a later load replaces them.
     """
+    saved = store.entry("transactions").get("options", {})
+    options = E.LoadOptions(**{k: tuple(v) if isinstance(v, list) else v for k, v in saved.items()})
     fresh = activity.join(store.read(DELIVERIES), ["source_file", "delivered_at"], "left_anti")
     fresh = materialize(fresh)
     if fresh.isEmpty():
         return view_report(store).select("view_name", F.lit(0).cast("bigint").alias("rows_changed"),
                                          "row_count", "total_count")
     tables = stored_tables(store)
-    joined = materialize(E.joined_activity(fresh, customer_feed, tables["customers"], tables["products"]))
+    joined = materialize(E.joined_activity(fresh, customer_feed, tables["customers"], tables["products"],
+                                           options))
     transactions, t_rej = E.transactions_from(joined, start=_max_id(store, "transactions", "transaction_id") + 1)
-    interactions, i_rej = E.interactions_from(joined, start=_max_id(store, "interactions", "interaction_id") + 1)
+    interactions, i_rej = E.interactions_from(joined, start=_max_id(store, "interactions", "interaction_id") + 1,
+                                              type_from_feed=options.interaction_type_from_feed)
     transactions = materialize(transactions)
     rejects = E.undated_rejects(fresh).unionByName(t_rej).unionByName(i_rej)
     additions = {
         "transactions": with_period(transactions),
         "interactions": interactions,
-        "discounts": E.build_discounts(transactions),
+        "discounts": E.build_discounts(transactions, options.no_code_values),
         REJECTS: rejects,
         DELIVERIES: delivered(fresh),
     }
@@ -203,7 +216,7 @@ def append_activity(store: TableStore, customer_feed: DataFrame, activity: DataF
         part = "period" if name == "transactions" else None
         seg = store.stage(name, df, partition_by=part,
                           sort_within=("product_id", "purchase_date") if part else ())
-        entry = dict(store.entry(name))
+        entry = {k: v for k, v in store.entry(name).items() if k != "run"}
         entry["segments"] = entry["segments"] + [{"path": seg.path, "partition_by": seg.partition_by}]
         entries[name] = entry
     views, report = incremental_views(store, transactions, tables["customers"], tables["products"])
@@ -259,3 +272,36 @@ def incremental_views(store: TableStore, new_transactions: DataFrame, customers:
                               F.sum(total).cast("bigint").alias("total_count"))
                        .select(F.lit(name).alias("view_name"), "rows_changed", "row_count", "total_count"))
     return entries, reports[0].unionByName(reports[1])
+
+
+def load_from_csv(spark: SparkSession, customers: str, products: str, activity: str, out: str,
+                  options: E.LoadOptions = E.DEFAULT_OPTIONS) -> DataFrame:
+    """Load the shop's CSV exports from three folders into the store at ``out``; the same report as ``load_warehouse``.
+
+    Files that lack a required header are not loaded; they are listed with their missing headers in the
+    store's ``refused_files`` table. Empty fields are NULL.
+    """
+    folders = {"customer_feed": customers, "product_feed": products, "activity_feed": activity}
+    feeds, refused = [], None
+    for feed, folder in folders.items():
+        df = read_csv_feed(spark, feed, folder)
+        feeds.append(df.select(*(F.nullif(c, F.lit("")).alias(c) if t == "string" else c for c, t in df.dtypes)))
+        bad = check_headers(spark, feed, folder).where("status = 'rejected'").select("file_name", "feed", "missing")
+        refused = bad if refused is None else refused.unionByName(bad)
+    report = load_warehouse(spark, Feeds(*feeds), out, options=options)
+    store = TableStore(spark, out)
+    store.publish({REFUSED: TableStore.entry_of([store.stage(REFUSED, refused)], _schema_json(refused))})
+    return report
+
+
+def reset_warehouse(store: TableStore) -> DataFrame:
+    """Replace the seven tables and both views by empty ones; their columns, and the rows before and after."""
+    schemas = {t.name: t.schema for t in model.TABLES}
+    rows, before = [], {name: store.count(name) if store.has(name) else 0 for name in (*schemas, *model.VIEW_NAMES)}
+    for name, schema in schemas.items():
+        store.reset(name, schema)
+    store.publish(staged_views(store, stored_tables(store)))
+    for name, count in before.items():
+        df = store.read(name)
+        rows.append((name, df.columns, count, df.count()))
+    return store.spark.createDataFrame(rows, "table_name string, column_names array<string>, rows_before bigint, rows_after bigint")
