@@ -44,7 +44,7 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIG
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """``docs`` with ``mix_size`` (words), ``mix_source_size``, ``mix_target`` and ``mix_copies`` (0 to 3) of each row.
+    """The rows of ``docs`` under ``row``, with ``mix_size`` (words), ``mix_source_size``, ``mix_target`` and ``mix_copies`` (0 to 3) of each row.
 
     Rows with a NULL source form a source of their own, the last one. NULL texts have no words.
     Equal rows share a hash and so are taken together.
@@ -67,18 +67,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
     plan = spark.createDataFrame(
         [(x, totals[x], targets[x], whole[x], *below.get(x, (0, 0.0)), upto.get(x, (0, 0.0))[0]) for x in totals],
         "mix_source string, mix_source_size bigint, mix_target double, whole int, below bigint, rest double, upto bigint")
-    joined = docs.withColumns({"mix_size": size, "mix_key": key}).join(
-        F.broadcast(plan), F.col("source").eqNullSafe(F.col("mix_source")))  # one row for each source
+    rows = docs.select(F.struct("*").alias("row"), size.alias("mix_size"), key.alias("mix_key"))
+    joined = rows.join(F.broadcast(plan), F.col("row.source").eqNullSafe(F.col("mix_source")))  # one row for each source
     chosen = F.expr("mix_key < below or (mix_key < upto and mix_size * 4 <= rest)")
     copies = F.col("whole") + chosen.cast("int")
-    return joined.select(*(docs[x] for x in docs.columns), "mix_size", "mix_source_size", "mix_target",
-                         copies.alias("mix_copies"))
+    return joined.select("row", "mix_size", "mix_source_size", "mix_target", copies.alias("mix_copies"))
 
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """The rows of the mix: each row of ``docs`` as often as the mix takes it, with its columns as they were."""
     taken = mix_sources(docs, weights).where("mix_copies > 0")
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "mix_copies"))).select("row.*")
 
 
 def _thresholds(sizes: DataFrame, budgets: dict[str | None, float]) -> dict[str | None, tuple[int, float]]:

@@ -2,14 +2,13 @@
 
 Documents are cut into whole sequences and a rest. The rests are packed by
 their lengths alone: a histogram of 1,024 counts is small however many documents there are. From the longest
-length down, each rest goes onto the shortest pack it fits, which changes only how often each
+length down, each rest goes onto a pack that it fills exactly or else onto the shortest pack, which changes only how often each
 pattern of lengths is used. Documents then take their places in the patterns by their rank among
 the pieces of their length, without a sort of the corpus.
 """
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 import zlib
@@ -117,26 +116,25 @@ def _pieces(rows: list[tuple]) -> pa.RecordBatch:
 
 def shortest_pack_first(histogram: dict[int, int], size: int = SEQUENCE) -> list[tuple[tuple[int, ...], int]]:
     """Patterns of lengths that fill up to ``size``, and how often each is used, so that every piece has its place."""
-    packs: list[tuple[int, int, tuple[int, ...]]] = []  # (ids so far, number of packs, pattern)
-    full = []
+    packs: dict[int, list[tuple[int, tuple[int, ...]]]] = {}  # by ids so far: number of packs and their pattern
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
         while left:
-            if packs and packs[0][0] + length <= size:
-                used, count, pattern = heapq.heappop(packs)
+            used = size - length if size - length in packs else min(packs, default=size)
+            if used + length <= size:
+                count, pattern = packs[used].pop()
                 if count > left:
-                    heapq.heappush(packs, (used, count - left, pattern))
+                    packs[used].append((count - left, pattern))
+                if not packs[used]:
+                    del packs[used]
                 taken, pattern = min(count, left), (*pattern, length)
                 left -= taken
             else:  # pieces that open packs of their own fill these before they open more
                 fit = min(size // length, left)
                 taken, pattern, used = left // fit, (length,) * fit, (fit - 1) * length
                 left -= taken * fit
-            if used + length == size:
-                full.append((pattern, taken))
-            else:
-                heapq.heappush(packs, (used + length, taken, pattern))
-    return full + [(pattern, count) for _, count, pattern in packs]
+            packs.setdefault(used + length, []).append((taken, pattern))
+    return [(pattern, count) for same in packs.values() for count, pattern in same]
 
 
 def places(patterns: list[tuple[tuple[int, ...], int]]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -20,6 +20,8 @@ from storeline.session import staged
 FEATURE_BITS = 20
 #: Labelled rows that the model learns from at most, chosen by a hash of their ids.
 SAMPLE_ROWS = 20_000
+#: Features of fewer sampled texts have no weight: they would only tell those texts apart.
+LEAST_TEXTS = 3
 #: Bytes of a word's beginning that are a feature of their own.
 BEGINNING = 5
 _LETTER = np.arange(256) >= 128
@@ -56,13 +58,18 @@ class OrdinalRegression:
         """Expected grade of each text."""
         return (1 - self._below(self.positions(texts))[:, 1:-1]).sum(1)
 
-    def fit(self, texts: list[np.ndarray], grades: np.ndarray, epochs: int = 12, rate: float = 0.3, decay: float = 1e-4,
+    def fit(self, texts: list[np.ndarray], grades: np.ndarray, steps: int = 3000, rate: float = 0.3, prior: float = 0.6,
             batch: int = 64) -> OrdinalRegression:
-        """Stochastic gradient ascent on the likelihood, with steps that shrink as a feature gathers evidence."""
+        """Stochastic gradient ascent on the likelihood, with steps that shrink as a feature gathers evidence.
+
+        ``prior`` pulls weights to zero, the less the more texts there are.
+        """
         if not len(self.thresholds):
             return self
-        random, seen = np.random.default_rng(0), np.full(len(self.weights), 1e-2, np.float32)
-        for _ in range(epochs):
+        count = np.bincount(np.concatenate(texts), minlength=len(self.weights))
+        texts = [x[count[x] >= LEAST_TEXTS] for x in texts]
+        random, seen = np.random.default_rng(0), np.full(len(self.weights), 10, np.float32)
+        for _ in range(-(-steps * batch // len(texts))):
             order = random.permutation(len(texts))
             for start in range(0, len(order), batch):
                 rows = order[start:start + batch]
@@ -71,7 +78,7 @@ class OrdinalRegression:
                 low, high = below[at, grade], below[at, grade + 1]
                 used, place = np.unique(np.concatenate(own), return_inverse=True)
                 slope = np.bincount(place, np.repeat(low + high - 1, [len(x) for x in own]), len(used)) * -1
-                step = -slope - decay * len(rows) * self.weights[used]
+                step = -slope - prior / len(texts) * len(rows) * self.weights[used]
                 seen[used] += step ** 2
                 self.weights[used] += rate * step / np.sqrt(seen[used])
                 chance = np.maximum(high - low, 1e-9)
