@@ -23,6 +23,7 @@ from storeline.operators import integrity as I
 from storeline.operators import keys as K
 from storeline.operators.ids import assign_ids
 from storeline.plans import activity as A
+from storeline.plans import deliveries as D
 from storeline.plans import estimates as X
 from storeline.plans import key_requests as KR
 from storeline.plans import learning as L
@@ -67,6 +68,11 @@ def _summary(spark: SparkSession, root: str) -> DataFrame:
     return M.customer_sales_summary(customers, transactions)
 
 
+def _stored(spark: SparkSession, name: str, rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The rows of one table from a fresh store, which also keeps the refused rows with their reasons."""
+    return W.store_with_rejects(TableStore(spark, fresh_dir(spark, name)), name, rows, rejects)
+
+
 # ------------------------------------------------------------ column cleaning
 
 def _distinct_texts(pairs: list[tuple[DataFrame, str]]) -> DataFrame:
@@ -139,24 +145,27 @@ def activity_events(spark: SparkSession, root: str) -> DataFrame:
 
 def build_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customers: typed, one row per customer id, rows breaking keys or length limits quarantined."""
-    return E.build_customers(read_table(spark, root, "customer_feed"))[0]
+    return _stored(spark, "customers", *E.build_customers(read_table(spark, root, "customer_feed")))
 
 
 def build_products(spark: SparkSession, root: str) -> DataFrame:
     """Products: canonical ids, parsed prices and numbers, one row per product, bad rows quarantined."""
-    return E.build_products(read_table(spark, root, "product_feed"))[0]
+    return _stored(spark, "products", *E.build_products(read_table(spark, root, "product_feed")))
 
 
 def build_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transactions: dated events with their customer's purchase attributes, validated and numbered."""
-    return _transactions(spark, root)[3]
+    f, customers, products = _customers_products(spark, root)
+    joined = materialize(E.joined_activity(f.activity, f.customer, customers, products))
+    accepted, refused = E.transactions_from(joined)
+    return _stored(spark, "transactions", accepted, refused.unionByName(E.undated_rejects(f.activity)))
 
 
 def build_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Interactions: the joined events with looser key rules, the payment method as type."""
     f, customers, products = _customers_products(spark, root)
-    joined = E.joined_activity(f.activity, f.customer, customers, products)
-    return E.interactions_from(joined)[0]
+    joined = materialize(E.joined_activity(f.activity, f.customer, customers, products))
+    return _stored(spark, "interactions", *E.interactions_from(joined))
 
 
 def build_discounts(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +271,9 @@ def demographic_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def interaction_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Events, users and products per stored interaction type."""
-    return M.interaction_breakdown(build_interactions(spark, root))
+    f, customers, products = _customers_products(spark, root)
+    joined = E.joined_activity(f.activity, f.customer, customers, products)
+    return M.interaction_breakdown(E.interactions_from(joined, numbered=False)[0])
 
 
 def product_sales_over_time(spark: SparkSession, root: str) -> DataFrame:
@@ -279,8 +290,8 @@ def customer_360(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per customer: attributes, purchases, interactions and discounts."""
     f, customers, products = _customers_products(spark, root)
     joined = materialize(E.joined_activity(f.activity, f.customer, customers, products))
-    transactions, _ = E.transactions_from(joined)
-    interactions, _ = E.interactions_from(joined)
+    transactions, _ = E.transactions_from(joined, numbered=False)
+    interactions, _ = E.interactions_from(joined, numbered=False)
     return M.customer_360(customers, transactions, interactions, E.build_discounts(transactions))
 
 
@@ -353,7 +364,7 @@ def overlong_values(spark: SparkSession, root: str) -> DataFrame:
 def reject_report(spark: SparkSession, root: str) -> DataFrame:
     """Every refused feed row with its target table and the first rule it broke."""
     f = load_feeds(spark, root)
-    return E.build_warehouse(f.customer, f.product, f.activity).rejects
+    return E.build_warehouse(f.customer, f.product, f.activity, numbered=False).rejects
 
 
 def feed_quality_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -370,7 +381,7 @@ def variant_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each customer's attributes with its validity interval."""
-    return H.customer_history(read_table(spark, root, "customer_feed"))
+    return D.merge_history(TableStore(spark, fresh_dir(spark, "history")), read_table(spark, root, "customer_feed"))
 
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -380,14 +391,12 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
     """Current customers: each customer's latest valid delivery."""
-    rows, _ = H.valid_customer_rows(read_table(spark, root, "customer_feed"))
-    return H.upsert_latest(None, rows, ["customer_id"], list(model.CUSTOMERS.columns))
+    return D.merge_customers(TableStore(spark, fresh_dir(spark, "customers")), read_table(spark, root, "customer_feed"))
 
 
 def upsert_products(spark: SparkSession, root: str) -> DataFrame:
     """Current products: each product's latest valid delivery, whatever form its id took."""
-    rows, _ = H.valid_product_rows(read_table(spark, root, "product_feed"))
-    return H.upsert_latest(None, rows, ["product_id"], list(model.PRODUCTS.columns))
+    return D.merge_products(TableStore(spark, fresh_dir(spark, "products")), read_table(spark, root, "product_feed"))
 
 
 # ------------------------------------------------------------ stored warehouse
@@ -423,14 +432,14 @@ def resume_load(spark: SparkSession, root: str) -> DataFrame:
 def quarter_partition_write(spark: SparkSession, root: str) -> DataFrame:
     """Transactions stored under quarter periods, read back: rows and time span per period."""
     store = TableStore(spark, fresh_dir(spark, "quarters"))
-    W.store_transactions(store, build_transactions(spark, root))
+    W.store_transactions(store, _transactions(spark, root)[3])
     return W.quarter_partition_report(store)
 
 
 def time_range_scan(spark: SparkSession, root: str) -> DataFrame:
     """Stored transactions from 2023-05-15 up to 2023-08-01, reading only the periods that hold them."""
     store = TableStore(spark, fresh_dir(spark, "quarters"))
-    W.store_transactions(store, build_transactions(spark, root))
+    W.store_transactions(store, _transactions(spark, root)[3])
     return time_range_read(store, dt.datetime(2023, 5, 15), dt.datetime(2023, 8, 1))
 
 
@@ -446,7 +455,7 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_product_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Transactions of the (customer, product) pairs in the lookup requests, each once."""
-    transactions = build_transactions(spark, root)
+    transactions = _transactions(spark, root)[3]
     pairs = read_table(spark, root, "lookup_pairs").select(
         narrow_int("customer_id").alias("customer_id"), canonical_uuid("product_id").alias("product_id"))
     return (transactions.join(pairs.dropna().distinct(), ["customer_id", "product_id"], "left_semi")
@@ -510,7 +519,7 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 def subscription_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Probability of an active subscription per odd-id customer, learned on even ids."""
     f = load_feeds(spark, root)
-    return L.subscription_propensity(build_customers(spark, root), customer_360(spark, root), f.activity)
+    return L.subscription_propensity(E.build_customers(f.customer)[0], customer_360(spark, root), f.activity)
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:

@@ -304,9 +304,9 @@ def transactions_from(joined: DataFrame, start: int | Column = 1, numbered: bool
     return numbered.select(*model.TRANSACTIONS.columns), rejects
 
 
-def interactions_from(joined: DataFrame, start: int | Column = 1, type_from_feed: bool = False
-                      ) -> tuple[DataFrame, DataFrame]:
-    """Accepted interactions, numbered densely, and refused rows.
+def interactions_from(joined: DataFrame, start: int | Column = 1, type_from_feed: bool = False,
+                      numbered: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Accepted interactions, numbered densely (ids NULL with ``numbered=False``), and refused rows.
 
     The type is the joined payment method, or with ``type_from_feed`` the
     feed's own interaction type.
@@ -318,6 +318,8 @@ def interactions_from(joined: DataFrame, start: int | Column = 1, type_from_feed
     ok = marked.where(F.col("_reason").isNull()).select(
         F.col("purchase_date").alias("timestamp"), F.col("customer_id").alias("user_id"), "product_id",
         fit_length(type_column, model.INTERACTIONS.limits["interaction_type"]).alias("interaction_type"))
+    if not numbered:
+        return ok.withColumn("interaction_id", F.lit(None).cast("bigint")).select(*model.INTERACTIONS.columns), rejects
     numbered = assign_ids(ok, INTERACTION_ORDER, "interaction_id", start)
     return numbered.select(*model.INTERACTIONS.columns), rejects
 
@@ -334,7 +336,8 @@ def build_discounts(transactions: DataFrame, no_code_values: tuple[str, ...] = (
 
 
 def build_warehouse(customer_feed: DataFrame, product_feed: DataFrame, activity_feed: DataFrame,
-                    checkpoint_joined: bool = True, options: LoadOptions = DEFAULT_OPTIONS) -> Warehouse:
+                    checkpoint_joined: bool = True, options: LoadOptions = DEFAULT_OPTIONS,
+                    numbered: bool = True) -> Warehouse:
     """All seven tables and the rejects of one load, as DataFrames (nothing written).
 
     The joined events feed both transactions and interactions; they are
@@ -349,8 +352,9 @@ def build_warehouse(customer_feed: DataFrame, product_feed: DataFrame, activity_
     joined = joined_activity(activity_feed, customer_feed, customers, products, options)
     if checkpoint_joined:
         joined = materialize(joined)
-    transactions, t_rej = transactions_from(joined)
-    interactions, i_rej = interactions_from(joined, type_from_feed=options.interaction_type_from_feed)
+    transactions, t_rej = transactions_from(joined, numbered=numbered)
+    interactions, i_rej = interactions_from(joined, type_from_feed=options.interaction_type_from_feed,
+                                            numbered=numbered)
     rejects = (c_rej.unionByName(p_rej).unionByName(undated_rejects(activity_feed))
                .unionByName(t_rej).unionByName(i_rej))
     return Warehouse(customers, products, transactions, interactions,

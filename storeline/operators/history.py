@@ -18,8 +18,8 @@ CUSTOMER_ATTRIBUTES = ("age", "gender", "location", "review_rating", "subscripti
 def valid_customer_rows(customer_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed customer rows passing the NULL-key and length rules (values fitted), and the skipped rows."""
     typed = E.typed_customers(customer_feed).withColumn("_reason", E.customer_rule())
-    skipped = E._rejects(typed.where(F.col("_reason").isNotNull()), "customers", "customer_feed",
-                         F.col("_reason"), "_source_key")
+    skipped = typed.where(F.col("_reason").isNotNull()).select(
+        F.col("_source_key").alias("source_key"), F.col("_reason").alias("reason"), *model.CUSTOMERS.columns, "delivered_at")
     ok = E._fit_all(typed.where(F.col("_reason").isNull()).select(*model.CUSTOMERS.columns, "delivered_at"),
                     model.CUSTOMERS.limits)
     return ok, skipped
@@ -28,8 +28,8 @@ def valid_customer_rows(customer_feed: DataFrame) -> tuple[DataFrame, DataFrame]
 def valid_product_rows(product_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed product rows with a valid id and no over-long value (values fitted), and the skipped rows."""
     typed = E.typed_products(product_feed).withColumn("_reason", E.product_rule())
-    skipped = E._rejects(typed.where(F.col("_reason").isNotNull()), "products", "product_feed",
-                         F.col("_reason"), "_source_key")
+    skipped = typed.where(F.col("_reason").isNotNull()).select(
+        F.col("_source_key").alias("source_key"), F.col("_reason").alias("reason"), *model.PRODUCTS.columns, "delivered_at")
     ok = E._fit_all(typed.where(F.col("_reason").isNull()).select(*model.PRODUCTS.columns, "delivered_at"),
                     model.PRODUCTS.limits)
     return ok, skipped

@@ -60,7 +60,7 @@ def _schema_json(df: DataFrame) -> str:
     return df.schema.json()
 
 
-def _write(store: TableStore, name: str, df: DataFrame, key: str, partitioned: bool = False) -> dict:
+def _write(store: TableStore, name: str, df: DataFrame, key: str | None, partitioned: bool = False) -> dict:
     if partitioned:
         df = with_period(df)
         seg = store.stage(name, df, partition_by="period", sort_within=("product_id", "purchase_date"))
@@ -168,6 +168,13 @@ def store_transactions(store: TableStore, transactions: DataFrame, run: str | No
     store.publish({"transactions": TableStore.entry_of([seg], _schema_json(stored), run=run)})
 
 
+def store_with_rejects(store: TableStore, name: str, rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Store one table, transactions under their quarter periods, with its refused rows and their reasons beside it."""
+    store.publish({name: _write(store, name, rows, None, partitioned=(name == "transactions")),
+                   REJECTS: _write(store, REJECTS, rejects, None)})
+    return store.read(name).select(*rows.columns)
+
+
 def delivered(activity_feed: DataFrame) -> DataFrame:
     """The deliveries (file and arrival time) an activity feed holds."""
     return activity_feed.select("source_file", "delivered_at").distinct()

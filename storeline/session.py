@@ -41,25 +41,6 @@ def hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = hadoop_fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file atomically: write a sibling, then rename over."""
-    fs, hpath = hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    if not fs.rename(tmp, hpath):
-        raise OSError(f"could not publish {path}")
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
@@ -73,13 +54,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created itself (never one given by a caller)."""
-    fs, hpath = hadoop_fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def staged(df: DataFrame, label: str = "stage") -> DataFrame:
     """``df`` computed once into a Parquet table in the shared folder, and read back from there.
 

@@ -66,12 +66,16 @@ class TableStore:
         seq = current["sequence"] + 1
         doc = json.dumps({"sequence": seq, "tables": tables}, sort_keys=True)
         fs, tmp = hadoop_fs(self.spark, f"{self.root}/{MANIFEST_DIR}/_tmp-{uuid.uuid4().hex}")
+        tmp = fs.makeQualified(tmp)
         out = fs.create(tmp, False)
         out.write(bytearray(doc.encode("utf-8")))
         out.close()
-        _, final = hadoop_fs(self.spark, f"{self.root}/{MANIFEST_DIR}/{seq:012d}.json")
-        if not fs.rename(tmp, final):
-            raise OSError(f"another writer published {final} first")
+        sc = self.spark.sparkContext
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        final = hadoop.Path(tmp.getParent(), f"{seq:012d}.json")
+        # This rename fails where the target exists, so another writer's publication is never replaced.
+        hadoop.FileContext.getFileContext(tmp.toUri(), sc._jsc.hadoopConfiguration()).rename(
+            tmp, final, sc._gateway.new_array(hadoop.Options.Rename, 0))
 
     # ---------------------------------------------------------------- tables
 

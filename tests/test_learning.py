@@ -15,7 +15,7 @@ def _kmeans(points: np.ndarray, k: int = 5, rounds: int = 100):
     n = len(points)
     centres = points[[int((i + 0.5) * n / k) for i in range(k)]].copy()
     assign = None
-    for _ in range(rounds + 1):
+    for _ in range(rounds):
         d = np.sqrt(((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))
         new = d.argmin(axis=1)
         if assign is not None and (new == assign).all():
@@ -36,11 +36,12 @@ def test_segments_match_numpy(spark, small):
     x = np.array([r[1:] for r in raw], dtype=float)
     sd = x.std(axis=0)
     x = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1), 0.0)
-    assign, dist = _kmeans(x)
-    got = {r["customer_id"]: (r["segment"], r["distance"]) for r in L.customer_segments(rfm).collect()}
-    for cid, a, d in zip(ids, assign, dist):
-        assert got[cid][0] == a
-        assert abs(got[cid][1] - d) < 1e-6
+    for rounds in (2, 100):  # stopped early, and settled
+        assign, dist = _kmeans(x, rounds=rounds)
+        got = {r["customer_id"]: (r["segment"], r["distance"]) for r in L.customer_segments(rfm, max_rounds=rounds).collect()}
+        for cid, a, d in zip(ids, assign, dist):
+            assert got[cid][0] == a
+            assert abs(got[cid][1] - d) < 1e-6
 
 
 def test_propensity_beats_base_rate(spark, medium):
