@@ -91,16 +91,21 @@ def funnel_conversion(activity_feed: DataFrame) -> DataFrame:
                     F.when(F.col("carters") > 0, F.col("buyers") / F.col("carters")).alias("cart_to_purchase"))
 
 
-def user_sessions(activity_feed: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Per user session (split after more than ``gap_minutes`` of silence): span, lines, products."""
-    lines = typed_lines(activity_feed).where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
-    lines = lines.select("user_id", "event_time", "pid")
-    numbered = sessionize(lines, "user_id", "event_time", gap_minutes * 60_000_000)
+def sessions_of(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of lines that are each there once: span, lines and products per user session."""
+    dated = lines.select("user_id", parse_event_time("time_stamp").alias("event_time"),
+                         canonical_uuid("product_id").alias("pid")).dropna(subset=["user_id", "event_time"])
+    numbered = sessionize(dated, "user_id", "event_time", gap_minutes * 60_000_000)
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"), F.countDistinct("pid").alias("distinct_products"))
 
 
+def user_sessions(activity_feed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per user session (split after more than ``gap_minutes`` of silence): span, lines, products."""
+    return sessions_of(first_arrivals(activity_feed), gap_minutes)
+
+
 def delivery_quality(activity_feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Per delivered activity file: lines, repeated lines, and lines the load would refuse.
 
