@@ -332,6 +332,12 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     return A.user_sessions(read_table(spark, root, "activity_feed"))
 
 
+def purchases_at_price(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase with the selling price and the customer's attributes in force when it happened."""
+    f = load_feeds(spark, root)
+    return A.purchases_at_price(f.activity, H.product_price_history(f.product), H.customer_history(f.customer))
+
+
 # ------------------------------------------------------------ integrity and profiles
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -479,6 +485,12 @@ def apply_key_requests(spark: SparkSession, root: str) -> DataFrame:
     return KR.apply_key_requests(loaded_store(spark, root), read_table(spark, root, "key_requests"))
 
 
+def erase_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Feeds rewritten without the customers that requests delete; rows before, erased and left per feed."""
+    feeds = {name: read_table(spark, root, name) for name in KR.CUSTOMER_COLUMNS}
+    return KR.erase_customers(loaded_store(spark, root), read_table(spark, root, "key_requests"), feeds, fresh_dir(spark, "feeds"))
+
+
 def blocking_references(spark: SparkSession, root: str) -> DataFrame:
     """Customers and products that interactions or variants refer to, with those counts."""
     return KR.blocking_references(loaded_store(spark, root))
@@ -527,6 +539,11 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return L.product_recommendations(read_table(spark, root, "activity_feed"), build_products(spark, root))
 
 
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases expected of each product in the four weeks from 2024 on, next to its stock."""
+    return L.demand_forecast(read_table(spark, root, "activity_feed"), build_products(spark, root))
+
+
 def delivery_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered activity file: lines, copies and lines the load would refuse."""
     f = load_feeds(spark, root)

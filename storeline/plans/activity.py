@@ -106,6 +106,31 @@ def user_sessions(activity_feed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return sessions_of(first_arrivals(activity_feed), gap_minutes)
 
 
+def purchases_at_price(activity_feed: DataFrame, prices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each purchase with the selling price and the customer's attributes in force when it happened.
+
+    ``prices`` and ``customers`` are the histories of ``product_price_history`` and ``customer_history``. A product's
+    price changes and a customer's versions are few, so they travel as one array per key. Purchases are joined
+    to it by key alone, and the entry in force is picked in place. Without one, the columns are NULL.
+    """
+    bought = typed_lines(activity_feed).where(
+        (F.lower(strip_space("interaction_type")) == "purchase") & F.col("event_time").isNotNull()
+        & F.col("user_id").isNotNull() & F.col("pid").isNotNull()).select(
+        *LINE_KEY, "user_id", F.col("pid").alias("product_id"), F.col("event_time").alias("purchase_date"))
+    # of several changes at one time, the last in order of price counts, NULL after all others
+    change = F.struct("changed_at", F.col("new_price").isNull().alias("none"), F.col("new_price").alias("selling_price"))
+    changes = prices.groupBy("product_id").agg(F.collect_list(change).alias("changes"))
+    version = F.struct(F.col("version").alias("customer_version"), "age", "gender", "location", "valid_from", "valid_to")
+    versions = customers.groupBy(F.col("customer_id").cast("bigint").alias("user_id")).agg(F.collect_list(version).alias("versions"))
+    at = F.col("purchase_date")
+    price = F.array_max(F.filter("changes", lambda x: x["changed_at"] <= at))
+    customer = F.array_max(F.filter("versions", lambda x: (x["valid_from"] <= at) & (x["valid_to"].isNull() | (x["valid_to"] > at))))
+    return (bought.join(changes, "product_id", "left").join(versions, "user_id", "left")
+            .withColumn("price", price).withColumn("customer", customer)
+            .select(*LINE_KEY, "user_id", "product_id", "purchase_date", "price.selling_price",
+                    *[f"customer.{x}" for x in ("customer_version", "age", "gender", "location")]))
+
+
 def delivery_quality(activity_feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Per delivered activity file: lines, repeated lines, and lines the load would refuse.
 

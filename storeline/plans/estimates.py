@@ -49,32 +49,21 @@ def heavy_products(activity_feed: DataFrame, min_share: float = 0.01) -> DataFra
 def market_basket_pairs(transactions: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Product pairs bought by one customer on one day, with support, confidence and lift.
 
-    Baskets are (customer, calendar day) product sets; frequent itemsets come
-    from Spark ML's FP-growth, which grows patterns from per-item
-    conditional baskets instead of listing every pair of every basket.
+    Baskets are the products of a customer and calendar day. A pair can only be frequent if both of its
+    products are, so baskets first lose all others: no more than 1 / ``min_support`` times the mean basket size are left.
     """
-    from pyspark.ml.fpm import FPGrowth
-
-    baskets = (transactions.groupBy("customer_id", F.to_date("purchase_date").alias("day"))
-               .agg(F.array_sort(F.collect_set("product_id")).alias("items")))
-    baskets = materialize(baskets)
-    b = baskets.count()
-    if b == 0:
-        return transactions.sparkSession.createDataFrame(
-            [], "product_a string, product_b string, together bigint, support double, confidence_a_b double, "
-                "confidence_b_a double, lift double")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets.select("items"))
-    sets = model.freqItemsets
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").alias("together"))
-    a = singles.select(F.col("item").alias("product_a"), F.col("n").alias("n_a"))
-    c = singles.select(F.col("item").alias("product_b"), F.col("n").alias("n_b"))
-    out = pairs.join(a, "product_a").join(c, "product_b")
-    support = F.col("together") / F.lit(b)
-    return (out.where(support >= min_support)
-            .select("product_a", "product_b", "together", support.alias("support"),
-                    (F.col("together") / F.col("n_a")).alias("confidence_a_b"),
-                    (F.col("together") / F.col("n_b")).alias("confidence_b_a"),
-                    (support / ((F.col("n_a") / F.lit(b)) * (F.col("n_b") / F.lit(b)))).alias("lift")))
+    basket = ["customer_id", "day"]
+    bought = materialize(transactions.select("customer_id", F.to_date("purchase_date").alias("day"), "product_id").distinct())
+    b = F.lit(bought.select(*basket).distinct().count())
+    frequent = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") / b >= min_support)
+    items = (bought.join(frequent, "product_id").groupBy(*basket)
+             .agg(F.array_sort(F.collect_list(F.struct("product_id", "n"))).alias("items")))
+    pairs = (items.select("items", F.posexplode("items").alias("at", "a"))
+             .select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("together")))
+    support = F.col("together") / b
+    return (pairs.where(support >= min_support)
+            .select(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"), "together",
+                    support.alias("support"), (F.col("together") / F.col("a.n")).alias("confidence_a_b"),
+                    (F.col("together") / F.col("b.n")).alias("confidence_b_a"),
+                    (support / ((F.col("a.n") / b) * (F.col("b.n") / b))).alias("lift")))

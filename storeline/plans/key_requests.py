@@ -105,3 +105,26 @@ def blocking_references(store: TableStore) -> DataFrame:
     tables = stored_tables(store)
     return K.blocking_references(tables["customers"], tables["products"], tables["interactions"],
                                  tables["product_variants"])
+
+
+#: Feeds that name customers, and the column that does.
+CUSTOMER_COLUMNS = {"customer_feed": "customer_id", "activity_feed": "user_id", "lookup_pairs": "customer_id"}
+
+
+def erase_customers(store: TableStore, requests: DataFrame, feeds: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write ``feeds`` to the new folder ``out`` without the customers that ``requests`` delete; rows per feed.
+
+    ``store`` holds the warehouse as loaded from these feeds, before any request is applied. Feeds carry the keys that customers
+    had then, so a customer who was re-keyed and later deleted is found by the first key. All other rows,
+    those without a customer too, are written as they are.
+    """
+    resolved = _resolve(stored_tables(store), requests, ("delete", "rekey"), True)
+    gone = K.key_map(resolved).where("entity = 'customer' and final is null").select(
+        F.col("origin").cast("bigint").alias("erased"))
+    counts = []
+    for name, column in CUSTOMER_COLUMNS.items():
+        path = f"{out.rstrip('/')}/{name}.parquet"
+        feeds[name].join(gone, F.col(column) == F.col("erased"), "left_anti").write.parquet(path)
+        before, left = feeds[name].count(), store.spark.read.parquet(path).count()
+        counts.append((name, before, before - left, left))
+    return store.spark.createDataFrame(counts, "feed string, rows_before bigint, rows_erased bigint, rows_left bigint")

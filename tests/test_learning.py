@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from storeline import jobs
+from storeline.functions.clean import canonical_uuid
+from storeline.plans import activity as A
 from storeline.plans import learning as L
 from storeline.plans import marts as M
 
@@ -67,3 +70,31 @@ def test_propensity_beats_base_rate(spark, medium):
     assert all(0.0 <= p <= 1.0 for p in scored.values())
     share = sum(test.values()) / len(test)
     assert abs(sum(scored.values()) / len(scored) - share) <= 0.03
+
+
+def test_recommendations_foresee_purchases(spark, medium):
+    events = jobs.read_table(spark, medium, "app_activity").select(
+        F.col("user_id").cast("int").alias("user"), canonical_uuid("product_id").alias("product_id"),
+        A.interaction_step().alias("step"), (F.col("event_time") < "2023-11-01").alias("past")).dropna()
+    past, later = events.where("past").drop("past"), events.where("not past and step = 'purchase'")
+    best = L.recommend(past).select(F.col("customer_id").alias("user"), "product_id", "rank").cache()
+    assert best.groupBy("user").count().where("count != 10").count() == 0
+    bought = later.select("user", "product_id").distinct().join(best.select("user").distinct(), "user").cache()
+    popular = past.where("step = 'purchase'").groupBy("product_id").count().orderBy(F.desc("count")).limit(10)
+    hits = bought.join(best, ["user", "product_id"]).count()
+    assert hits > 3 * bought.join(popular, "product_id").count()
+    assert hits > bought.count() / 4
+
+
+def test_forecast_is_near_what_was_bought(spark, medium):
+    lines = A.typed_lines(jobs.read_table(spark, medium, "activity_feed")).where("lower(trim(interaction_type)) = 'purchase'")
+    known = lines.where("delivered_at < '2024-01-01' and event_time >= '2023-01-02' and event_time < '2024-01-01'")
+    coming = lines.where("event_time >= '2024-01-01' and event_time < '2024-01-29'")
+    count = {name: {r["pid"]: r["count"] for r in df.groupBy("pid").count().collect()}
+             for name, df in (("known", known), ("coming", coming))}
+    got = {r["product_id"]: r["expected_purchases"] for r in jobs.demand_forecast(spark, medium).collect()}
+    assert set(got) == {r[0] for r in jobs.build_products(spark, medium).select("product_id").collect()}
+    assert all(0 <= x < math.inf for x in got.values())
+    error = sum((x - count["coming"].get(p, 0)) ** 2 for p, x in got.items())
+    mean = sum((count["known"].get(p, 0) / 13 - count["coming"].get(p, 0)) ** 2 for p in got)
+    assert error <= 1.1 * mean
