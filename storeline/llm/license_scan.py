@@ -79,7 +79,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None)
                 hits, _ = np.nonzero(known[np.minimum(np.searchsorted(known, bands), len(known) - 1)] == bands)
                 for window in np.unique(hits):
                     first = np.searchsorted(bounds, window * stride, side="right") - 1
-                    last = np.searchsorted(bounds, window * stride + size - 1, side="right") - 1
+                    end = min(window * stride + size, len(shingles))  # the last window can be shorter
+                    last = np.searchsorted(bounds, end - 1, side="right") - 1
                     found |= {(text, notice) for key in bands[window] for notice in index.get((size, int(key)), ())
                               for text in range(first, last + 1)}
             best: dict[tuple[int, str], tuple[float, int]] = {}
