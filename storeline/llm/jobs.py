@@ -11,6 +11,7 @@ from storeline.llm.line_templates import drop_recurring_lines
 from storeline.llm.mixing import mix_sources
 from storeline.llm.near_duplicates import near_duplicates
 from storeline.llm.packing import pack_documents
+from storeline.llm.personal_data import personal_data_report
 from storeline.llm.quality_model import score_quality
 from storeline.llm.repetition import repetition_report
 from storeline.llm.toxicity import score_toxicity
@@ -74,3 +75,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What the records of all pages say once written to WARC archives and read back."""
     records = read_archives(write_archives(_table(spark, folder, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, payment cards, phone numbers and access keys in all documents."""
+    return personal_data_report(_table(spark, folder, "documents"))
