@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeline.session import staged
+from storeline.session import broadcast_if_small, staged
 
 #: Turns that one shard holds about.
 SHARD_TURNS = 250_000
@@ -66,10 +66,11 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, shard_
              .select("shard", F.lag("last").over(order).alias("before"), F.lead("first").over(order).alias("after")))
     nodes = staged(ranged.groupBy("shard").cogroup(edges.groupBy("shard")).applyInArrow(_shard_nodes, NODE), "nodes")
 
-    shared = (nodes.where("node is not null").groupBy("node").agg(
+    shared = staged(nodes.where("node is not null").groupBy("node").agg(
         F.min("conv_id").alias("conv_id"), F.first("depth").alias("depth"), *(F.sum(x).alias(x) for x in SUMS),
-        F.max("ends_sha256").alias("ends_sha256"), F.first("parent", ignorenulls=True).alias("parent")))
-    above = shared.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+        F.max("ends_sha256").alias("ends_sha256"), F.first("parent", ignorenulls=True).alias("parent")), "shared")
+    # a few rows for each shard; most nodes below them may have the same parent, so these aren't shuffled by it
+    above = broadcast_if_small(shared.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id")))
     open_ = nodes.where("node is null and parent is not null").drop("node", "parent_conv_id").unionByName(shared.drop("node"))
     placed = open_.join(above, "parent", "left").unionByName(nodes.where("parent is null and node is null").drop("node"))
     return placed.select("conv_id", "depth", "parent_conv_id", *SUMS, F.coalesce("ends_sha256", F.lit(NO_ENDS)).alias("ends_sha256"))
