@@ -34,6 +34,8 @@ from storeline.operators.dedup import keep_first
 from storeline.operators.ids import assign_ids
 
 REJECT_COLUMNS = ("table_name", "reason", "source_feed", "source_key")
+#: Stored beside the declared columns of rows that come from activity: when their line was delivered.
+LINEAGE = "delivered_at"
 
 
 @dataclass(frozen=True)
@@ -74,11 +76,16 @@ def _fit_all(df: DataFrame, limits: dict[str, int]) -> DataFrame:
     return df.select(*[fit_length(c, limits[c]).alias(c) if c in limits else F.col(c) for c in df.columns])
 
 
-def _rejects(df: DataFrame, table: str, feed: str, reason: Column | str, key: Column | str) -> DataFrame:
+def _rejects(df: DataFrame, table: str, feed: str, reason: Column | str, key: Column | str,
+             lineage: bool = False) -> DataFrame:
     reason = F.lit(reason) if isinstance(reason, str) else reason
     key = F.col(key) if isinstance(key, str) else key
     return df.select(F.lit(table).alias("table_name"), reason.alias("reason"),
-                     F.lit(feed).alias("source_feed"), key.cast("string").alias("source_key"))
+                     F.lit(feed).alias("source_feed"), key.cast("string").alias("source_key"), *_lineage(lineage))
+
+
+def _lineage(wanted: bool) -> list[str]:
+    return [LINEAGE] if wanted else []
 
 
 # ---------------------------------------------------------------- customers
@@ -186,6 +193,7 @@ def typed_activity(activity_feed: DataFrame) -> DataFrame:
         parse_event_time("time_stamp").alias("purchase_date"),
         "interaction_type",
         F.concat_ws(":", "source_file", F.col("line_no").cast("string")).alias("_source_key"),
+        LINEAGE,
     )
 
 
@@ -200,17 +208,17 @@ def activity_events(activity_feed: DataFrame, keep_source: bool = False,
     out. With ``event_types``, only lines whose interaction type (trimmed,
     lower-cased) is one of them are kept.
     """
-    cols = list(ACTIVITY_EVENT_COLUMNS) + (["_source_key"] if keep_source else [])
+    cols = list(ACTIVITY_EVENT_COLUMNS) + (["_source_key", LINEAGE] if keep_source else [])
     events = typed_activity(activity_feed).where(F.col("purchase_date").isNotNull())
     if event_types is not None:
         events = events.where(F.lower(strip_space("interaction_type")).isin(*[t.lower() for t in event_types]))
     return events.select(*cols)
 
 
-def undated_rejects(activity_feed: DataFrame) -> DataFrame:
+def undated_rejects(activity_feed: DataFrame, lineage: bool = False) -> DataFrame:
     """Activity lines without a valid time, reported under transactions."""
     typed = typed_activity(activity_feed).where(F.col("purchase_date").isNull())
-    return _rejects(typed, "transactions", "activity_feed", "no_valid_time", "_source_key")
+    return _rejects(typed, "transactions", "activity_feed", "no_valid_time", "_source_key", lineage)
 
 
 def purchase_attributes(customer_feed: DataFrame) -> DataFrame:
@@ -286,26 +294,28 @@ TRANSACTION_ORDER = ("purchase_date", "customer_id", "product_id", "purchase_amo
 INTERACTION_ORDER = ("timestamp", "user_id", "product_id", "interaction_type")
 
 
-def transactions_from(joined: DataFrame, start: int | Column = 1, numbered: bool = True
+def transactions_from(joined: DataFrame, start: int | Column = 1, numbered: bool = True, lineage: bool = False
                       ) -> tuple[DataFrame, DataFrame]:
     """Accepted transactions, numbered densely from ``start``, and the refused joined rows.
 
     With ``numbered=False`` the id column is NULL: analyses that never read
-    it skip the numbering (a range sort and a checkpoint of the fact).
+    it skip the numbering (a range sort and a checkpoint of the fact). With ``lineage``, both keep
+    the delivery time of their activity line.
     """
     marked = joined.withColumn("_reason", transaction_rule())
     rejects = _rejects(marked.where(F.col("_reason").isNotNull()), "transactions", "activity_feed",
-                       F.col("_reason"), "_source_key")
-    ok = _fit_all(marked.where(F.col("_reason").isNull()).select(*TRANSACTION_ORDER), model.TRANSACTIONS.limits)
-    if not numbered:
-        return ok.select(F.lit(None).cast("bigint").alias("transaction_id"), *ok.columns).select(
-            *model.TRANSACTIONS.columns), rejects
-    numbered = assign_ids(ok, TRANSACTION_ORDER, "transaction_id", start)
-    return numbered.select(*model.TRANSACTIONS.columns), rejects
+                       F.col("_reason"), "_source_key", lineage)
+    ok = _fit_all(marked.where(F.col("_reason").isNull()).select(*TRANSACTION_ORDER, *_lineage(lineage)),
+                  model.TRANSACTIONS.limits)
+    if numbered:
+        ok = assign_ids(ok, TRANSACTION_ORDER, "transaction_id", start)
+    else:
+        ok = ok.withColumn("transaction_id", F.lit(None).cast("bigint"))
+    return ok.select(*model.TRANSACTIONS.columns, *_lineage(lineage)), rejects
 
 
 def interactions_from(joined: DataFrame, start: int | Column = 1, type_from_feed: bool = False,
-                      numbered: bool = True) -> tuple[DataFrame, DataFrame]:
+                      numbered: bool = True, lineage: bool = False) -> tuple[DataFrame, DataFrame]:
     """Accepted interactions, numbered densely (ids NULL with ``numbered=False``), and refused rows.
 
     The type is the joined payment method, or with ``type_from_feed`` the
@@ -314,30 +324,31 @@ def interactions_from(joined: DataFrame, start: int | Column = 1, type_from_feed
     type_column = "interaction_type" if type_from_feed else "payment_method"
     marked = joined.withColumn("_reason", interaction_rule(type_column))
     rejects = _rejects(marked.where(F.col("_reason").isNotNull()), "interactions", "activity_feed",
-                       F.col("_reason"), "_source_key")
+                       F.col("_reason"), "_source_key", lineage)
     ok = marked.where(F.col("_reason").isNull()).select(
         F.col("purchase_date").alias("timestamp"), F.col("customer_id").alias("user_id"), "product_id",
-        fit_length(type_column, model.INTERACTIONS.limits["interaction_type"]).alias("interaction_type"))
-    if not numbered:
-        return ok.withColumn("interaction_id", F.lit(None).cast("bigint")).select(*model.INTERACTIONS.columns), rejects
-    numbered = assign_ids(ok, INTERACTION_ORDER, "interaction_id", start)
-    return numbered.select(*model.INTERACTIONS.columns), rejects
+        fit_length(type_column, model.INTERACTIONS.limits["interaction_type"]).alias("interaction_type"), *_lineage(lineage))
+    if numbered:
+        ok = assign_ids(ok, INTERACTION_ORDER, "interaction_id", start)
+    else:
+        ok = ok.withColumn("interaction_id", F.lit(None).cast("bigint"))
+    return ok.select(*model.INTERACTIONS.columns, *_lineage(lineage)), rejects
 
 
 def build_discounts(transactions: DataFrame, no_code_values: tuple[str, ...] = ()) -> DataFrame:
     """The promo code and discount of every transaction that names a code ('No' included).
 
-    Texts listed in ``no_code_values`` (compared exactly) count as no code.
+    Delivery times are kept where the transactions have them. Texts listed in ``no_code_values`` (compared exactly) count as no code.
     """
     coded = transactions.where(F.col("promo_code_used").isNotNull())
     if no_code_values:
         coded = coded.where(~F.col("promo_code_used").isin(*no_code_values))
-    return coded.select(*model.DISCOUNTS.columns)
+    return coded.select(*model.DISCOUNTS.columns, *_lineage(LINEAGE in transactions.columns))
 
 
 def build_warehouse(customer_feed: DataFrame, product_feed: DataFrame, activity_feed: DataFrame,
                     checkpoint_joined: bool = True, options: LoadOptions = DEFAULT_OPTIONS,
-                    numbered: bool = True) -> Warehouse:
+                    numbered: bool = True, lineage: bool = False) -> Warehouse:
     """All seven tables and the rejects of one load, as DataFrames (nothing written).
 
     The joined events feed both transactions and interactions; they are
@@ -352,11 +363,11 @@ def build_warehouse(customer_feed: DataFrame, product_feed: DataFrame, activity_
     joined = joined_activity(activity_feed, customer_feed, customers, products, options)
     if checkpoint_joined:
         joined = materialize(joined)
-    transactions, t_rej = transactions_from(joined, numbered=numbered)
+    transactions, t_rej = transactions_from(joined, numbered=numbered, lineage=lineage)
     interactions, i_rej = interactions_from(joined, type_from_feed=options.interaction_type_from_feed,
-                                            numbered=numbered)
-    rejects = (c_rej.unionByName(p_rej).unionByName(undated_rejects(activity_feed))
-               .unionByName(t_rej).unionByName(i_rej))
+                                            numbered=numbered, lineage=lineage)
+    rejects = (undated_rejects(activity_feed, lineage).unionByName(t_rej).unionByName(i_rej)
+               .unionByName(c_rej, allowMissingColumns=True).unionByName(p_rej, allowMissingColumns=True))
     return Warehouse(customers, products, transactions, interactions,
                      build_discounts(transactions, options.no_code_values),
                      build_product_categories(products, options.categories_by_name),

@@ -3,51 +3,74 @@
 Every job reads the current tables from the store, writes the changed
 tables to new folders and publishes them, with both sales views and the request outcomes, in one
 manifest switch, so readers move from the old warehouse to the new one at
-once and no job overwrites a table it is reading. Outcomes are kept for good, and a
-request that has one is not applied again.
+once and no job overwrites a table it is reading. Outcomes are kept for good with the rows they changed, and a
+request that has one is not applied again. Only one that was blocked may be, by the job that cascades to every child.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeline.session import materialize
 from storeline import model
 from storeline.operators import keys as K
-from storeline.plans.warehouse import staged_views, stored_tables
+from storeline.plans.warehouse import layout_of, next_id, retried, staged_views, stored_tables
 from storeline.sources.storage import TableStore, with_period
 
 OUTCOMES = "key_request_outcomes"
+OUTCOME = T.StructType([*K.RESOLVED, *model.schema("cascades boolean, transactions bigint, discounts bigint")])
+IDS = {"transactions": "transaction_id", "interactions": "interaction_id"}
 
 
-def _publish(store: TableStore, tables: dict[str, DataFrame], changed: list[str], outcomes: DataFrame) -> None:
+def _publish(store: TableStore, tables: dict[str, DataFrame], changed: list[str], outcomes: DataFrame, base: int) -> None:
     entries, now = {}, stored_tables(store)
     for name in changed:
-        df = tables[name]
-        if name == "transactions":
-            df = with_period(df)
-            seg = store.stage(name, df, partition_by="period", sort_within=("product_id", "purchase_date"))
-        else:
-            seg = store.stage(name, df)
+        df = with_period(tables[name]) if name == "transactions" else tables[name]
+        seg = store.stage(name, df, **layout_of(name))
         kept = {k: v for k, v in store.entry(name).items() if k == "options"}
+        if name in IDS:  # ids of deleted rows are never given again
+            kept["last_id"] = next_id(store, name, IDS[name]) - 1
         entries[name] = TableStore.entry_of([seg], df.schema.json(), **kept)
         now[name] = store.spark.read.schema(tables[name].schema).parquet(seg.path)
     entries |= staged_views(store, now)
-    entry = TableStore.entry_of([store.stage(OUTCOMES, outcomes)], outcomes.schema.json())
     if store.has(OUTCOMES):
-        entry["segments"] = store.entry(OUTCOMES)["segments"] + entry["segments"]
-    entries[OUTCOMES] = entry
-    store.publish(entries)
+        entries[OUTCOMES] = store.extended(OUTCOMES, outcomes)
+    else:
+        entries[OUTCOMES] = TableStore.entry_of([store.stage(OUTCOMES, outcomes)], outcomes.schema.json())
+    store.publish(entries, after=base)
 
 
-def _split(store: TableStore, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(store: TableStore, requests: DataFrame, cascades: bool) -> tuple[DataFrame, DataFrame]:
     """Requests still to be applied, and the stored outcomes of the others."""
     if not store.has(OUTCOMES):
-        return requests, store.spark.createDataFrame([], K.RESOLVED)
+        return requests, store.spark.createDataFrame([], OUTCOME)
     known = store.read(OUTCOMES)
-    return (requests.join(known, "request_id", "left_anti"),
-            known.join(requests.select("request_id"), "request_id", "left_semi"))
+    if cascades:
+        known = known.where("outcome != 'blocked' or cascades")
+    # a blocked request that was applied later has two outcomes, of which the later one counts
+    last = known.groupBy("request_id").agg(F.max_by(F.struct(*known.columns), F.col("outcome") != "blocked").alias("o")).select("o.*")
+    return requests.join(last, "request_id", "left_anti"), last.join(requests.select("request_id"), "request_id", "left_semi")
+
+
+def _apply(store: TableStore, requests: DataFrame, actions: tuple[str, ...], cascades: bool) -> DataFrame:
+    """Apply requests and publish the changed warehouse; the outcomes of all of them, those applied before included."""
+    base, tables = store.sequence(), stored_tables(store, lineage=True)
+    requests, earlier = _split(store, requests, cascades)
+    resolved = _resolve(tables, requests, actions, cascades)
+    removed = K.removal_counts(resolved, tables)
+    moved = K.transactions_per_key(tables["transactions"])
+    outcomes = materialize(
+        resolved.join(removed, "request_id", "left").join(moved, ["entity", "origin"], "left")
+        .select(*K.RESOLVED.fieldNames(), F.lit(cascades).alias("cascades"),
+                F.when(F.col("outcome") == "rekeyed", F.col("n")).when(F.col("outcome") == "deleted", F.col("transactions_removed")).alias("transactions"),
+                F.when(F.col("outcome") == "deleted", F.col("discounts_removed")).alias("discounts"))
+        .fillna(0, ["transactions", "discounts"]))
+    changed = K.apply_key_map(tables, K.key_map(resolved), cascade_all=cascades)
+    names = [t.name for t in model.TABLES] if cascades else ["customers", "products", "transactions", "discounts"]
+    _publish(store, changed, names, outcomes, base)
+    return outcomes.unionByName(earlier)
 
 
 def _resolve(tables, requests, actions, cascade_all):
@@ -57,42 +80,20 @@ def _resolve(tables, requests, actions, cascade_all):
 
 def cascade_delete(store: TableStore, requests: DataFrame) -> DataFrame:
     """Apply delete requests as the warehouse's references allow; one outcome row per request."""
-    tables = stored_tables(store)
-    requests, earlier = _split(store, requests.where(F.col("action") == "delete"))
-    resolved = _resolve(tables, requests, ("delete",), False)
-    removed = K.removal_counts(resolved, tables)
-    changed = K.apply_key_map(tables, K.key_map(resolved), cascade_all=False)
-    report = (resolved.unionByName(earlier).join(removed, "request_id", "left")
-              .select("request_id", "entity", F.col("old_key").alias("key"), "outcome",
-                      F.coalesce("transactions_removed", F.lit(0)).alias("transactions_removed"),
-                      F.coalesce("discounts_removed", F.lit(0)).alias("discounts_removed")))
-    _publish(store, changed, ["customers", "products", "transactions", "discounts"], resolved)
-    return report
+    done = retried(lambda: _apply(store, requests.where(F.col("action") == "delete"), ("delete",), False))
+    return done.select("request_id", "entity", F.col("old_key").alias("key"), "outcome",
+                       F.col("transactions").alias("transactions_removed"), F.col("discounts").alias("discounts_removed"))
 
 
 def cascade_update(store: TableStore, requests: DataFrame) -> DataFrame:
     """Apply re-key requests where nothing blocks them; one outcome row per request."""
-    tables = stored_tables(store)
-    requests, earlier = _split(store, requests.where(F.col("action") == "rekey"))
-    resolved = _resolve(tables, requests, ("rekey",), False)
-    per_key = K.transactions_per_key(tables["transactions"])
-    changed = K.apply_key_map(tables, K.key_map(resolved), cascade_all=False)
-    counted = resolved.join(per_key, ["entity", "origin"], "left")
-    report = (counted.unionByName(earlier, allowMissingColumns=True)
-              .select("request_id", "entity", "old_key", "new_key", "outcome",
-                      F.when(F.col("outcome") == "rekeyed", F.coalesce("n", F.lit(0))).otherwise(F.lit(0))
-                      .cast("bigint").alias("transactions_changed")))
-    _publish(store, changed, ["customers", "products", "transactions", "discounts"], resolved)
-    return report
+    done = retried(lambda: _apply(store, requests.where(F.col("action") == "rekey"), ("rekey",), False))
+    return done.select("request_id", "entity", "old_key", "new_key", "outcome", F.col("transactions").alias("transactions_changed"))
 
 
 def apply_key_requests(store: TableStore, requests: DataFrame) -> DataFrame:
     """Apply every request in order, cascading to all children; rows per table afterwards."""
-    tables = stored_tables(store)
-    requests, _ = _split(store, requests)
-    resolved = _resolve(tables, requests, ("delete", "rekey"), True)
-    changed = K.apply_key_map(tables, K.key_map(resolved), cascade_all=True)
-    _publish(store, changed, [t.name for t in model.TABLES], resolved)
+    retried(lambda: _apply(store, requests, ("delete", "rekey"), True))
     after = stored_tables(store)
     out = None
     for t in model.TABLES:

@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeline.session import materialize
 from storeline import model
@@ -27,35 +29,48 @@ from storeline.operators import entities as E
 from storeline.plans import marts as M
 from storeline.sources.csv_feeds import check_headers, read_csv_feed
 from storeline.sources.feeds import Feeds
-from storeline.sources.storage import Segment, TableStore, with_period
+from storeline.sources.jdbc import replace_tables
+from storeline.sources.storage import Segment, StoreChanged, TableStore, with_period
 
 REJECTS = "rejects"
 DELIVERIES = "deliveries"
 REFUSED = "refused_files"
-VERSION = "1"
+VERSION = "2"
 
 
 class LoadInterrupted(RuntimeError):
     """Raised by a deliberate stop (``interrupt_after``) to rehearse a restart."""
 
 
+#: Steps of a plan that pass on every row of the files it reads, as it is.
+_WHOLE = {"Relation", "Repartition", "RepartitionByExpression", "SubqueryAlias"}
+
+
+def _reads_whole_files(df: DataFrame) -> bool:
+    steps = df._jdf.queryExecution().analyzed().toString().splitlines()
+    return all(re.match(r"[\s:+-]*(\w*)", step)[1] in _WHOLE for step in steps if step.strip())
+
+
 def run_key(spark: SparkSession, feeds: Feeds, settings: dict | None = None) -> str:
-    """A digest of the path, length and modification time of every input file, and of the load settings.
+    """A digest of what a load reads, and of its settings; the same in every process.
 
-    It is the same in every process, and changes when a file is replaced by
-    another of the same name and size. Spark lists and digests the files; feeds that come
-    from no files are known by their rows.
+    Feeds that are whole tables of files are known by the path, length and modification time of every file, which
+    Spark lists. Filtered or computed feeds are known by their rows.
     """
     parts = [VERSION, json.dumps(settings or {}, sort_keys=True)]
     for name, df in sorted(feeds.by_name().items()):
-        files = df.inputFiles()
-        if files:  # the files' contents aren't read: only their listing is selected
-            df = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
-        mark = F.xxhash64(*df.columns)
-        parts.append(f"{name}|{tuple(df.agg(F.count('*'), F.bit_xor(mark), F.sum(mark % 1_000_003)).first())}")
+        if _reads_whole_files(df):  # the files' contents aren't read: only their listing is selected
+            df = spark.read.format("binaryFile").load(df.inputFiles()).select("path", "length", "modificationTime")
+        parts.append(f"{name}|{rows_digest(df)}")
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 
+def rows_digest(df: DataFrame) -> str:
+    """A digest of all rows, the same in whatever order they come."""
+    mark = F.xxhash64(*df.columns)
+    return str(tuple(df.agg(F.count("*"), F.bit_xor(mark), F.sum(mark % 1_000_003)).first()))
+
+
 def _schema_json(df: DataFrame) -> str:
     return df.schema.json()
 
@@ -83,7 +98,7 @@ def load_warehouse(spark: SparkSession, feeds: Feeds, out: str, interrupt_after:
     if done >= {REJECTS, DELIVERIES, *(t.name for t in model.TABLES), *model.VIEW_NAMES}:
         return load_report(store)
 
-    wh = E.build_warehouse(feeds.customer, feeds.product, feeds.activity, options=options)
+    wh = E.build_warehouse(feeds.customer, feeds.product, feeds.activity, options=options, lineage=True)
     frames = wh.tables()
     published = 0
     frames[REJECTS] = wh.rejects
@@ -116,8 +131,11 @@ def load_report(store: TableStore) -> DataFrame:
             .select("table_name", "rows_written", F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected")))
 
 
-def stored_tables(store: TableStore) -> dict[str, DataFrame]:
-    return {t.name: store.read(t.name).select(*t.columns) for t in model.TABLES}
+def stored_tables(store: TableStore, lineage: bool = False) -> dict[str, DataFrame]:
+    """The seven tables with their declared columns, and with ``lineage`` the delivery time of their activity line."""
+    tables = {t.name: store.read(t.name) for t in model.TABLES}
+    return {t.name: tables[t.name].select(*t.columns, *[x for x in tables[t.name].columns if lineage and x == E.LINEAGE])
+            for t in model.TABLES}
 
 
 def refresh_sales_views(store: TableStore, run: str | None = None, skip_if_run: bool = False) -> DataFrame:
@@ -160,6 +178,11 @@ def quarter_partition_report(store: TableStore) -> DataFrame:
         F.max("purchase_date").alias("max_purchase_date"))
 
 
+def publish_to_database(store: TableStore, url: str, properties: dict[str, str] | None = None, **options) -> DataFrame:
+    """Write the whole stored warehouse to the database's seven keyed tables, replacing an earlier load; a report per table."""
+    return replace_tables(stored_tables(store), url, properties, **options)
+
+
 def store_transactions(store: TableStore, transactions: DataFrame, run: str | None = None) -> None:
     """Store transactions under their quarter periods and publish them."""
     stored = with_period(transactions)
@@ -180,9 +203,31 @@ def delivered(activity_feed: DataFrame) -> DataFrame:
     return activity_feed.select("source_file", "delivered_at").distinct()
 
 
-def _max_id(store: TableStore, table: str, col: str) -> int:
-    top = store.read(table).agg(F.max(col).alias("m")).first()["m"]
-    return int(top or 0)
+def next_id(store: TableStore, table: str, column: str) -> int:
+    """One more than any id that ``table`` has held since it was loaded, rows that are gone included."""
+    top = store.read(table, withdrawn=True).agg(F.max(column)).first()[0]
+    return max(top or 0, store.entry(table).get("last_id", 0)) + 1
+
+
+def stored_options(store: TableStore) -> E.LoadOptions:
+    """The rules that the warehouse was loaded with."""
+    saved = store.entry("transactions").get("options", {})
+    return E.LoadOptions(**{k: tuple(v) if isinstance(v, list) else v for k, v in saved.items()})
+
+
+def changed_entry(entry: dict) -> dict:
+    """``entry`` without its load's key, so that the next load of the same feeds replaces the changed table."""
+    return {k: v for k, v in entry.items() if k != "run"}
+
+
+def retried(change, attempts: int = 5):
+    """The outcome of ``change``, run anew from the latest tables whenever another job has published some meanwhile."""
+    for left in reversed(range(attempts)):
+        try:
+            return change()
+        except StoreChanged:
+            if not left:
+                raise
 
 
 def append_activity(store: TableStore, customer_feed: DataFrame, activity: DataFrame) -> DataFrame:
@@ -195,41 +240,44 @@ def append_activity(store: TableStore, customer_feed: DataFrame, activity: DataF
     warehouse was loaded with. The new segments, the
     delivery list and both updated views are published in one switch, and the
     changed tables no longer count as the outcome of the load, so a later load replaces them.
+    Two appends at once both arrive: the one that publishes last numbers its rows again.
     """
-    saved = store.entry("transactions").get("options", {})
-    options = E.LoadOptions(**{k: tuple(v) if isinstance(v, list) else v for k, v in saved.items()})
-    fresh = activity.join(store.read(DELIVERIES), ["source_file", "delivered_at"], "left_anti")
-    fresh = materialize(fresh)
+    return retried(lambda: _append_activity(store, customer_feed, activity))
+
+
+def _append_activity(store: TableStore, customer_feed: DataFrame, activity: DataFrame) -> DataFrame:
+    base, options = store.sequence(), stored_options(store)
+    fresh = materialize(activity.join(store.read(DELIVERIES), ["source_file", "delivered_at"], "left_anti"))
     if fresh.isEmpty():
         return view_report(store).select("view_name", F.lit(0).cast("bigint").alias("rows_changed"),
                                          "row_count", "total_count")
     tables = stored_tables(store)
-    joined = materialize(E.joined_activity(fresh, customer_feed, tables["customers"], tables["products"],
-                                           options))
-    transactions, t_rej = E.transactions_from(joined, start=_max_id(store, "transactions", "transaction_id") + 1)
-    interactions, i_rej = E.interactions_from(joined, start=_max_id(store, "interactions", "interaction_id") + 1,
-                                              type_from_feed=options.interaction_type_from_feed)
-    transactions = materialize(transactions)
-    rejects = E.undated_rejects(fresh).unionByName(t_rej).unionByName(i_rej)
-    additions = {
-        "transactions": with_period(transactions),
-        "interactions": interactions,
+    additions = activity_rows(store, fresh, customer_feed, tables["customers"], tables["products"], options)
+    entries = {name: changed_entry(store.extended(name, df, **layout_of(name))) for name, df in additions.items()}
+    views, report = incremental_views(store, additions["transactions"], tables["customers"], tables["products"])
+    store.publish(entries | views, after=base)
+    return report
+
+
+def layout_of(name: str) -> dict:
+    """How a table's rows are laid out in its files."""
+    return {"partition_by": "period", "sort_within": ("product_id", "purchase_date")} if name == "transactions" else {}
+
+
+def activity_rows(store: TableStore, activity: DataFrame, customer_feed: DataFrame, customers: DataFrame,
+                  products: DataFrame, options: E.LoadOptions) -> dict[str, DataFrame]:
+    """What activity lines add to each stored table, numbered after all stored rows."""
+    joined = materialize(E.joined_activity(activity, customer_feed, customers, products, options))
+    transactions, t_rej = E.transactions_from(joined, next_id(store, "transactions", "transaction_id"), lineage=True)
+    interactions, i_rej = E.interactions_from(joined, next_id(store, "interactions", "interaction_id"),
+                                              options.interaction_type_from_feed, lineage=True)
+    transactions = materialize(with_period(transactions))
+    return {
+        "transactions": transactions, "interactions": interactions,
         "discounts": E.build_discounts(transactions, options.no_code_values),
-        REJECTS: rejects,
-        DELIVERIES: delivered(fresh),
+        REJECTS: E.undated_rejects(activity, lineage=True).unionByName(t_rej).unionByName(i_rej),
+        DELIVERIES: delivered(activity),
     }
-    entries = {}
-    for name, df in additions.items():
-        part = "period" if name == "transactions" else None
-        seg = store.stage(name, df, partition_by=part,
-                          sort_within=("product_id", "purchase_date") if part else ())
-        entry = {k: v for k, v in store.entry(name).items() if k != "run"}
-        entry["segments"] = entry["segments"] + [{"path": seg.path, "partition_by": seg.partition_by}]
-        entries[name] = entry
-    views, report = incremental_views(store, transactions, tables["customers"], tables["products"])
-    entries.update(views)
-    store.publish(entries)
-    return report
 
 
 def incremental_views(store: TableStore, new_transactions: DataFrame, customers: DataFrame,
@@ -302,13 +350,24 @@ def load_from_csv(spark: SparkSession, customers: str, products: str, activity:
 
 
 def reset_warehouse(store: TableStore) -> DataFrame:
-    """Replace the seven tables and both views by empty ones; their columns, and the rows before and after."""
+    """Replace the seven tables and both views by empty ones; their columns, and the rows before and after.
+
+    Refused rows and the list of deliveries go too, so that all feeds can be appended anew, with ids from 1.
+    """
     schemas = {t.name: t.schema for t in model.TABLES}
     rows, before = [], {name: store.count(name) if store.has(name) else 0 for name in (*schemas, *model.VIEW_NAMES)}
-    for name, schema in schemas.items():
-        store.reset(name, schema)
-    store.publish(staged_views(store, stored_tables(store)))
+    options = {"options": store.entry("transactions").get("options", {})} if store.has("transactions") else {}
+    lineage = T.StructField(E.LINEAGE, T.TimestampNTZType())
+    for name in ("transactions", "interactions", "discounts"):
+        schemas[name] = T.StructType([*schemas[name], lineage])
+    schemas["transactions"].add("period", "string")
+    schemas[REJECTS] = T.StructType([*(T.StructField(x, T.StringType()) for x in E.REJECT_COLUMNS), lineage])
+    schemas[DELIVERIES] = T.StructType([T.StructField("source_file", T.StringType()), lineage])
+    empty = {name: store.spark.createDataFrame([], schema) for name, schema in schemas.items()}
+    entries = {name: TableStore.entry_of([store.stage(name, df)], _schema_json(df), **options) for name, df in empty.items()}
+    store.publish(entries | staged_views(store, empty))
     for name, count in before.items():
         df = store.read(name)
-        rows.append((name, df.columns, count, df.count()))
+        columns = model.TABLE_BY_NAME[name].columns if name in model.TABLE_BY_NAME else df.columns
+        rows.append((name, columns, count, df.count()))
     return store.spark.createDataFrame(rows, "table_name string, column_names array<string>, rows_before bigint, rows_after bigint")

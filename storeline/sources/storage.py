@@ -11,6 +11,9 @@ never a half-written folder, and a job never overwrites a path it reads.
 Transactions are stored partitioned by period (the four 2023 quarters and
 a catch-all); a time-range read selects only the periods that can hold the
 range, so Spark prunes the other partition folders.
+
+Rows are withdrawn without rewriting the files that hold them: the manifest
+lists the spans of delivery times that readers leave out of a segment.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline import model
@@ -29,6 +33,10 @@ from storeline.session import hadoop_fs, read_text
 MANIFEST_DIR = "_manifest"
 
 
+class StoreChanged(RuntimeError):
+    """Another job published tables since the ones that a job worked from were read."""
+
+
 @dataclass
 class Segment:
     path: str
@@ -58,9 +66,19 @@ class TableStore:
         text = read_text(self.spark, f"{self.root}/{MANIFEST_DIR}/{names[-1]}")
         return json.loads(text)
 
-    def publish(self, entries: dict[str, dict], drop: tuple[str, ...] = ()) -> None:
-        """Switch readers to new table entries at once (one manifest write for all of them)."""
+    def sequence(self) -> int:
+        """The number of the latest publication."""
+        return self.manifest()["sequence"]
+
+    def publish(self, entries: dict[str, dict], drop: tuple[str, ...] = (), after: int | None = None) -> None:
+        """Switch readers to new table entries at once (one manifest write for all of them).
+
+        ``after`` is the publication that the new entries were made from. If there has been another one since, nothing is
+        switched and ``StoreChanged`` is raised.
+        """
         current = self.manifest()
+        if after is not None and current["sequence"] != after:
+            raise StoreChanged(f"publication {current['sequence']} came after {after}")
         tables = {k: v for k, v in current["tables"].items() if k not in drop}
         tables.update(entries)
         seq = current["sequence"] + 1
@@ -74,8 +92,13 @@ class TableStore:
         hadoop = sc._jvm.org.apache.hadoop.fs
         final = hadoop.Path(tmp.getParent(), f"{seq:012d}.json")
         # This rename fails where the target exists, so another writer's publication is never replaced.
-        hadoop.FileContext.getFileContext(tmp.toUri(), sc._jsc.hadoopConfiguration()).rename(
-            tmp, final, sc._gateway.new_array(hadoop.Options.Rename, 0))
+        try:
+            hadoop.FileContext.getFileContext(tmp.toUri(), sc._jsc.hadoopConfiguration()).rename(
+                tmp, final, sc._gateway.new_array(hadoop.Options.Rename, 0))
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" in str(error.java_exception):
+                raise StoreChanged(f"another publication took number {seq}") from error
+            raise
 
     # ---------------------------------------------------------------- tables
 
@@ -115,8 +138,16 @@ class TableStore:
         seg = self.stage(name, empty)
         self.publish({name: TableStore.entry_of([seg], schema.json())})
 
-    def read(self, name: str, periods: list[str] | None = None) -> DataFrame:
-        """The current version of table ``name``; ``periods`` limits a partitioned table's folders."""
+    def extended(self, name: str, rows: DataFrame, entry: dict | None = None, **stage_options) -> dict:
+        """The entry of table ``name``, or ``entry``, with ``rows`` written as one more segment, not yet published."""
+        entry, seg = entry or self.entry(name), self.stage(name, rows, **stage_options)
+        return {**entry, "segments": [*entry["segments"], {"path": seg.path, "partition_by": seg.partition_by}]}
+
+    def read(self, name: str, periods: list[str] | None = None, withdrawn: bool = False) -> DataFrame:
+        """The current version of table ``name``; ``periods`` limits a partitioned table's folders.
+
+        With ``withdrawn``, rows that were withdrawn but are still in the files come too.
+        """
         entry = self.entry(name)
         out = None
         for seg in entry["segments"]:
@@ -127,6 +158,8 @@ class TableStore:
                     df = df.where(F.col(seg["partition_by"]).isin(periods))
             else:
                 df = reader.parquet(seg["path"])
+            for column, since, until in [] if withdrawn else seg.get("without", []):
+                df = df.where(~within(column, since, until))
             out = df if out is None else out.unionByName(df)
         return out
 
@@ -134,6 +167,19 @@ class TableStore:
         return self.read(name).count()
 
 
+def within(column: str, since: dt.datetime | str, until: dt.datetime | str) -> Column:
+    """Whether a wall-clock time lies in [since, until); a NULL one doesn't."""
+    low, high = (F.lit(str(x)).cast("timestamp_ntz") for x in (since, until))
+    return F.coalesce((F.col(column) >= low) & (F.col(column) < high), F.lit(False))
+
+
+def without(entry: dict, column: str, since: dt.datetime, until: dt.datetime) -> dict:
+    """``entry`` with the rows withdrawn whose ``column`` lies in [since, until)."""
+    span = [column, str(since), str(until)]
+    segments = [{**x, "without": [*(y for y in x.get("without", []) if y != span), span]} for x in entry["segments"]]
+    return {**entry, "segments": segments}
+
+
 def _stored_schema(entry: dict):
     from pyspark.sql import types as T
     return T.StructType.fromJson(json.loads(entry["schema"]))
@@ -171,8 +217,7 @@ def with_period(transactions: DataFrame) -> DataFrame:
 
 def time_range_scan(store: TableStore, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Stored transactions with start <= purchase_date < end, reading only overlapping periods."""
-    lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
-    hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
+    lo, hi = (F.lit(str(x)).cast("timestamp_ntz") for x in (start, end))
     df = store.read("transactions", periods=periods_overlapping(start, end))
     return df.where((F.col("purchase_date") >= lo) & (F.col("purchase_date") < hi)).select(
         *model.TRANSACTIONS.columns)
