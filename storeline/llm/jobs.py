@@ -36,7 +36,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     mix = mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"))
     return mix.select("row.doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
-                      F.col("mix_target").alias("target"), (F.col("mix_size") * F.col("mix_copies")).alias("taken"))
+                      F.col("mix_target").alias("target"), (F.col("mix_size") * F.col("mix_copies") + F.col("mix_part")).alias("taken"))
 
 
 def recurring_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """WARC archives of web pages: a deterministic sharded writer and a reader.
 
-Records are sorted by page id into shards of about the same size, whose bounds follow from the data alone, so the
-same pages give the same files, byte for byte, on any cluster. Each task writes its shard's records in order and
+Records are sorted by page id and cut into shards wherever the bytes before a page pass another multiple of the shard size. So
+shards are even whatever the ids, and the same pages give the same files, byte for byte, on any cluster. Each task writes its shard's records in order and
 starts a new file when the compressed size passes a limit. Headers and digests are made anew for every record.
-Files get their final names only after all shards are written, and the manifest lists exactly those files.
+Files get their final names only after all shards are written; what failed attempts left is removed. The manifest lists exactly
+those files and lies beside them.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.llm.words import chunks
@@ -25,8 +28,9 @@ SHARD_BYTES = 64 << 20
 FILE_BYTES = 32 << 20
 #: Payloads from this size on are stored once; later records of the same payload only refer to the first.
 LEAST_SHARED_BYTES = 100
-#: Equal ranges of page ids whose sizes are counted; heavy ones are divided into several shards.
-CELLS = 4096
+#: Headers and such that each record adds to its payload, about.
+RECORD_BYTES = 500
+TEMPORARY = ".unfinished-"
 RECORD = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload string"
 
 
@@ -61,7 +65,10 @@ def write_archives(pages: DataFrame, folder: str | None = None, date: str = "197
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f"{folder}/{x}" for x in batch.column(0).to_pylist()], pa.string()), *batch.columns[2:]], ["file", "records", "bytes"])
 
-    return staged(written.mapInArrow(publish, "file string, records bigint, bytes bigint"), "manifest")
+    files = written.repartition(max(1, written.count() // 64)).mapInArrow(publish, "file string, records bigint, bytes bigint")
+    files.write.parquet(f"{folder}/manifest")
+    _remove_temporary(folder)
+    return pages.sparkSession.read.schema(files.schema).parquet(f"{folder}/manifest")
 
 
 def read_archives(manifest: DataFrame) -> DataFrame:
@@ -76,7 +83,16 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(rows, pa.schema(
                             [(x, pa.int64() if "bigint" in y else pa.string()) for x, y in zip(names, RECORD.split(", "))]))
 
-    return manifest.select("file").repartition("file").mapInArrow(run, RECORD)
+    return manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(run, RECORD)  # a task for each file
+
+
+def _remove_temporary(folder: str) -> None:
+    """Delete the unfinished files of this run's failed attempts; the folder was new when the run began."""
+    from pyarrow import fs
+    files, path = _open(folder)
+    for file in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        if file.base_name.startswith(TEMPORARY):
+            files.delete_file(file.path)
 
 
 def _open(path: str):
@@ -85,28 +101,27 @@ def _open(path: str):
 
 
 def _with_shard(rows: DataFrame, light: DataFrame) -> DataFrame:
-    """``rows`` with the shard of each page id: equal ranges of ids, each divided by the bytes it holds.
-
-    Numbers rise with the ids, so shards in their order hold all pages in theirs.
-    """
-    low, high = light.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return rows.withColumn("shard", F.lit(0))
-    width = (high - low) // CELLS + 1
-    cell = F.expr(f"(page_id - {low}L) div {width}L")
-    sizes = (light.where("page_id is not null").groupBy(cell.alias("cell"))
-             .agg(F.sum(F.col("size") + 500).alias("size")).orderBy("cell").collect())
-    cells, shard, filled = [], 0, 0
-    for row in sizes:
-        parts = max(1, min(width, -(-row["size"] // SHARD_BYTES)))
-        if filled and filled + row["size"] > SHARD_BYTES:
-            shard, filled = shard + 1, 0
-        cells.append((row["cell"], shard, parts))
-        shard, filled = shard + parts - 1, (filled + row["size"] if parts == 1 else SHARD_BYTES)
-    table = rows.sparkSession.createDataFrame(cells, "cell bigint, shard bigint, parts bigint")
-    within = F.expr(f"((page_id - {low}L) % {width}L) * parts div {width}L")
-    placed = rows.withColumn("cell", cell).join(F.broadcast(table), "cell", "left")  # at most CELLS rows
-    return placed.withColumn("shard", F.coalesce(F.col("shard") + within, F.lit(0)).cast("int"))
+    """``rows`` with the shard of each page id. Numbers rise with the ids, so shards in their order hold all pages in theirs."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sized = light.where("page_id is not null").groupBy("page_id").agg(F.sum(F.col("size") + RECORD_BYTES).alias("size"))
+    ranged = staged(sized.repartitionByRange(parts, "page_id").withColumn("part", F.spark_partition_id()), "ranged")
+    before_part = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each part
+    parts_before = ranged.groupBy("part").agg(F.sum("size").alias("size")).select("part", F.coalesce(F.sum("size").over(before_part), F.lit(0)).alias("before"))
+    upto = F.sum("size").over(Window.partitionBy("part").orderBy("page_id"))
+    shard = F.expr(f"(before + upto - size) div {SHARD_BYTES}")
+    starts = (ranged.withColumn("upto", upto).join(F.broadcast(parts_before), "part")
+              .groupBy(shard.alias("shard")).agg(F.min("page_id").alias("start")))
+    # eight bytes for each shard of 64 MB reach the driver
+    bounds = np.sort(starts.select("start").toArrow().column(0).to_numpy())
+
+    @F.pandas_udf("int")
+    def shard_of(ids: pd.Series) -> pd.Series:
+        known = ids.notna()
+        place = np.zeros(len(ids), np.int32)
+        place[known] = np.searchsorted(bounds, ids[known].astype("int64"), side="right") - 1
+        return pd.Series(place)
+
+    return rows.withColumn("shard", shard_of(F.col("page_id").cast("string")))
 
 
 # ---------------------------------------------------------------- records
@@ -139,7 +154,7 @@ def _writer(folder: str, date: str):
             nonlocal out
             if out:
                 out.close()
-                done.append((f"{shard:07d}-{number:04d}.warc.gz", f".{attempt}-{shard}-{number}", records, size))
+                done.append((f"{shard:07d}-{number:04d}.warc.gz", f"{TEMPORARY}{attempt}-{shard}-{number}", records, size))
                 out = None
 
         for rows, block in chunks(batches, "html"):
@@ -152,7 +167,7 @@ def _writer(folder: str, date: str):
                     close()
                     number = number + 1 if shards[i] == shard else 0
                     shard, records, size = shards[i], 0, 0
-                    out = files.open_output_stream(f"{path}/.{attempt}-{shard}-{number}", compression=None)
+                    out = files.open_output_stream(f"{path}/{TEMPORARY}{attempt}-{shard}-{number}", compression=None)
                 payload = block.text(i)
                 same = reference and reference[:2] == (ids[i], hashlib.sha256(payload).hexdigest())
                 record = _record(ids[i], urls[i], payload, reference[2] if same else None, date)
