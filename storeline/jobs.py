@@ -25,6 +25,7 @@ from storeline.operators.ids import assign_ids
 from storeline.plans import activity as A
 from storeline.plans import deliveries as D
 from storeline.plans import estimates as X
+from storeline.plans import handover as HO
 from storeline.plans import key_requests as KR
 from storeline.plans import learning as L
 from storeline.plans import marts as M
@@ -491,6 +492,13 @@ def erase_customers(spark: SparkSession, root: str) -> DataFrame:
     return KR.erase_customers(loaded_store(spark, root), read_table(spark, root, "key_requests"), feeds, fresh_dir(spark, "feeds"))
 
 
+def export_customer_data(spark: SparkSession, root: str) -> DataFrame:
+    """A copy of all rows about each customer who asked to be deleted; rows per customer and source."""
+    store = loaded_store(spark, root)
+    raw = {name: read_table(spark, root, name) for name in HO.RAW_SOURCES}
+    return HO.export_customer_data(store, read_table(spark, root, "key_requests"), raw)
+
+
 def blocking_references(spark: SparkSession, root: str) -> DataFrame:
     """Customers and products that interactions or variants refer to, with those counts."""
     return KR.blocking_references(loaded_store(spark, root))
@@ -544,6 +552,11 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return L.demand_forecast(read_table(spark, root, "activity_feed"), build_products(spark, root))
 
 
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Products left in carts and never bought afterwards, with today's name and price."""
+    return A.abandoned_carts(read_table(spark, root, "activity_feed"), read_table(spark, root, "app_activity"), upsert_products(spark, root))
+
+
 def delivery_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered activity file: lines, copies and lines the load would refuse."""
     f = load_feeds(spark, root)

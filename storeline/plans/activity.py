@@ -149,3 +149,21 @@ def delivery_quality(activity_feed: DataFrame, customers: DataFrame) -> DataFram
         F.count(F.when(F.col("product_id").isNotNull() & canonical_uuid("product_id").isNull(), 1))
         .alias("invalid_product"),
         F.count(F.when(F.col("user_id").isNotNull() & F.col("_known").isNull(), 1)).alias("unknown_customer"))
+
+
+def abandoned_carts(activity_feed: DataFrame, app_activity: DataFrame, products: DataFrame) -> DataFrame:
+    """Products that users put in their cart, on the site or in the app, and bought in neither at that time or later.
+
+    ``products`` gives each product's current name and price; carts with other products are left out.
+    """
+    site = typed_lines(activity_feed).select("user_id", F.col("pid").alias("product_id"), interaction_step().alias("step"), "event_time")
+    app = app_activity.select("user_id", canonical_uuid("product_id").alias("product_id"), interaction_step().alias("step"),
+                              F.col("event_time").cast("timestamp_ntz").alias("event_time"))
+    events = site.unionByName(app).where("step in ('add to cart', 'purchase')").dropna()
+    pair = ["user_id", "product_id"]
+    bought = events.where("step = 'purchase'").groupBy(*pair).agg(F.max("event_time").alias("bought"))
+    open_ = (events.where("step = 'add to cart'").join(bought, pair, "left")
+             .where(F.col("bought").isNull() | (F.col("event_time") > F.col("bought"))))
+    return (open_.groupBy(*pair).agg(F.count("*").alias("times_carted"), F.min("event_time").alias("first_carted"), F.max("event_time").alias("last_carted"))
+            .join(products.select("product_id", "product_name", "selling_price"), "product_id")
+            .select(*pair, "times_carted", "first_carted", "last_carted", "product_name", "selling_price"))

@@ -178,3 +178,28 @@ def test_many_requests_that_name_one_key(spark):
         requests, customers, empty["products"], empty["interactions"], empty["product_variants"], ("delete", "rekey"), True).collect()}
     assert all(found[i] == "rekeyed" for i in range(5000))
     assert [found[i] for i in (5000, 5001, 5002)] == ["unknown", "deleted", "unknown"]
+
+
+def test_damaged_tables_are_mended(spark, feeds, full):
+    """Some rows are lost, others stored twice under new ids, and a table is empty."""
+    store = new_store(spark, feeds)
+    before, tables = facts(store), {x: store.read(x) for x in ("transactions", "discounts", "interactions", "product_variants")}
+    for name in ("transactions", "discounts"):
+        left = tables[name].where("transaction_id % 10 != 0")
+        tables[name] = left.unionByName(left.where("transaction_id % 7 = 0").withColumn("transaction_id", F.col("transaction_id") + 1_000_000))
+    tables["interactions"] = tables["interactions"].where("interaction_id % 10 != 0")
+    tables["product_variants"] = tables["product_variants"].limit(0)
+    store.publish({x: TableStore.entry_of([store.stage(x, df, **W.layout_of(x))], df.schema.json()) for x, df in tables.items()})
+    damaged, columns = facts(store), model.TRANSACTIONS.columns[1:]
+    lacking = bag(full.read("transactions"), columns) - bag(store.read("transactions"), columns)
+    doubled = bag(store.read("transactions"), columns) - bag(full.read("transactions"), columns)
+    found = {r["table_name"]: tuple(r)[1:] for r in U.reconcile_warehouse(store, feeds).collect()}
+    assert found["transactions"] == (lacking.total(), doubled.total(), before.total()) and lacking and doubled
+    assert found["customers"][:2] == (0, 0) and found["product_variants"][0] == found["product_variants"][2] > 0
+    for name in (*model.TABLE_BY_NAME, *model.VIEW_NAMES):
+        own = [c for c in full.read(name).columns if c not in IDS]
+        assert bag(store.read(name), own) == bag(full.read(name), own), name
+    now = facts(store)
+    assert not (before & damaged) - now
+    assert min(x[0] for x in now - damaged) > max(x[0] for x in damaged)
+    assert all(tuple(r)[1:3] == (0, 0) for r in U.reconcile_warehouse(store, feeds).collect())
