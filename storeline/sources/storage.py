@@ -97,7 +97,7 @@ class TableStore:
                 tmp, final, sc._gateway.new_array(hadoop.Options.Rename, 0))
         except Py4JJavaError as error:
             if "FileAlreadyExistsException" in str(error.java_exception):
-                raise StoreChanged(f"another publication took number {seq}") from error
+                raise StoreChanged(f"publication {seq} exists already") from error
             raise
 
     # ---------------------------------------------------------------- tables
