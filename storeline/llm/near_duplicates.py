@@ -212,8 +212,8 @@ def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
 
 def _estimator(percent: int):
     least = percent / 100
-    #: Four standard errors of the estimate.
-    lowest = least - 4 * np.sqrt(least * (1 - least) / REGISTERS)
+    #: Six standard errors of the estimate.
+    lowest = least - 6 * np.sqrt(least * (1 - least) / REGISTERS)
 
     def compare(group: pa.Table) -> set[tuple[int, int]]:
         """(row, part) of documents with a possible partner; parts split what is too large to hold at once."""
