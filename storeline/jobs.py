@@ -379,6 +379,11 @@ def feed_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     return P.feed_quality_profile(load_feeds(spark, root).by_name())
 
 
+def monthly_feed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs, blanks, lengths, and new distinct values of each feed column by month of delivery."""
+    return P.monthly_feed_profile(load_feeds(spark, root).by_name())
+
+
 def variant_profile(spark: SparkSession, root: str) -> DataFrame:
     """Count, minimum and maximum of variant size, colour and stock, as text."""
     return P.variant_profile(E.build_product_variants(build_products(spark, root)))

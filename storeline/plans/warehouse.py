@@ -216,8 +216,8 @@ def stored_options(store: TableStore) -> E.LoadOptions:
 
 
 def changed_entry(entry: dict) -> dict:
-    """``entry`` without its load's key, so that the next load of the same feeds replaces the changed table."""
-    return {k: v for k, v in entry.items() if k != "run"}
+    """``entry`` without its load's key, so that the next load of the same feeds replaces the changed table, and without its layout."""
+    return {k: v for k, v in entry.items() if k not in ("run", "layout")}
 
 
 def retried(change, attempts: int = 5):

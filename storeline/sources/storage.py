@@ -163,8 +163,8 @@ class TableStore:
             out = df if out is None else out.unionByName(df)
         return out
 
-    def count(self, name: str) -> int:
-        return self.read(name).count()
+    def count(self, name: str, withdrawn: bool = False) -> int:
+        return self.read(name, withdrawn=withdrawn).count()
 
 
 def within(column: str, since: dt.datetime | str, until: dt.datetime | str) -> Column:
