@@ -21,6 +21,8 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # optionally enclosed in one pair of braces.
 _HEX_BODY = r"[0-9A-Fa-f]{4}(-?[0-9A-Fa-f]{4}){7}"
 UUID_PATTERN = r"^(" + _HEX_BODY + r"|\{" + _HEX_BODY + r"\})\z"
+# How most ids are written: 32 lower-case digits and nothing else.
+PLAIN_UUID_PATTERN = r"^[0-9a-f]{32}\z"
 
 # Day-first event time: dd/MM/yyyy H:mm, hour 0-23 with one or two digits.
 EVENT_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]|[01][0-9]|2[0-3]):([0-5][0-9])\z"
@@ -79,14 +81,14 @@ def clean_rating(c: Column | str) -> Column:
 def parse_event_time(c: Column | str) -> Column:
     """Parse ``dd/MM/yyyy H:mm`` exactly, as a wall-clock timestamp without zone.
 
-    One regular-expression pass rewrites a matching text to ISO order and
-    the cast checks the calendar, so no session time zone or daylight-saving
-    gap can move the value; impossible dates and any other text give NULL.
-    A text the pattern does not match comes back unchanged, never in ISO order.
+    A matching text is put in ISO order and the cast checks the calendar, so
+    no session time zone or daylight-saving gap can move the value; impossible
+    dates and any other text give NULL.
     """
     c = _col(c)
-    iso = F.regexp_replace(c, EVENT_TIME_PATTERN, "$3-$2-$1 $4:$5:00")
-    return F.when(iso != c, iso.try_cast("timestamp_ntz"))
+    day, month, year, time = (F.substring(c, at, n) for at, n in ((1, 2), (4, 2), (7, 4), (12, 5)))
+    iso = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), time, F.lit(":00"))
+    return F.when(c.rlike(EVENT_TIME_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
 def extract_price(c: Column | str, strip_commas: bool = False) -> Column:
@@ -104,15 +106,19 @@ def extract_price(c: Column | str, strip_commas: bool = False) -> Column:
 
 def is_valid_uuid(c: Column | str) -> Column:
     """Whether the text is an accepted way of writing a product id (NULL stays NULL)."""
-    return _col(c).rlike(UUID_PATTERN)
+    return _col(c).rlike(PLAIN_UUID_PATTERN) | _col(c).rlike(UUID_PATTERN)
 
 
 def canonical_uuid(c: Column | str) -> Column:
-    """Canonical product id: 32 lower-case digits laid out 8-4-4-4-12; NULL when not valid."""
+    """Canonical product id: 32 lower-case digits laid out 8-4-4-4-12; NULL when not valid.
+
+    Ids in their usual form are only cut into pieces; the others are brought to that form first.
+    """
     c = _col(c)
-    hexes = F.lower(F.translate(c, "{}-", ""))
+    pieces = F.concat_ws("-", *(F.substring(c, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
+    hexes = F.translate(c, "ABCDEF{}-", "abcdef")
     laid_out = F.regexp_replace(hexes, r"^(.{8})(.{4})(.{4})(.{4})(.{12})\z", "$1-$2-$3-$4-$5")
-    return F.when(is_valid_uuid(c), laid_out)
+    return F.when(c.rlike(PLAIN_UUID_PATTERN), pieces).when(c.rlike(UUID_PATTERN), laid_out)
 
 
 def fit_length(c: Column | str, limit: int) -> Column:
