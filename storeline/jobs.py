@@ -31,7 +31,7 @@ from storeline.plans import learning as L
 from storeline.plans import marts as M
 from storeline.plans import profile as P
 from storeline.plans import warehouse as W
-from storeline.session import fresh_dir, materialize
+from storeline.session import fresh_dir, staged
 from storeline.sources.feeds import load_feeds, read_table
 from storeline.sources.storage import TableStore
 from storeline.sources.storage import time_range_scan as time_range_read
@@ -157,7 +157,7 @@ def build_products(spark: SparkSession, root: str) -> DataFrame:
 def build_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transactions: dated events with their customer's purchase attributes, validated and numbered."""
     f, customers, products = _customers_products(spark, root)
-    joined = materialize(E.joined_activity(f.activity, f.customer, customers, products))
+    joined = staged(E.joined_activity(f.activity, f.customer, customers, products))
     accepted, refused = E.transactions_from(joined)
     return _stored(spark, "transactions", accepted, refused.unionByName(E.undated_rejects(f.activity)))
 
@@ -165,7 +165,7 @@ def build_transactions(spark: SparkSession, root: str) -> DataFrame:
 def build_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Interactions: the joined events with looser key rules, the payment method as type."""
     f, customers, products = _customers_products(spark, root)
-    joined = materialize(E.joined_activity(f.activity, f.customer, customers, products))
+    joined = staged(E.joined_activity(f.activity, f.customer, customers, products))
     return _stored(spark, "interactions", *E.interactions_from(joined))
 
 
@@ -290,7 +290,7 @@ def sales_cube(spark: SparkSession, root: str) -> DataFrame:
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per customer: attributes, purchases, interactions and discounts."""
     f, customers, products = _customers_products(spark, root)
-    joined = materialize(E.joined_activity(f.activity, f.customer, customers, products))
+    joined = staged(E.joined_activity(f.activity, f.customer, customers, products))
     transactions, _ = E.transactions_from(joined, numbered=False)
     interactions, _ = E.interactions_from(joined, numbered=False)
     return M.customer_360(customers, transactions, interactions, E.build_discounts(transactions))
@@ -357,7 +357,7 @@ def null_keys(spark: SparkSession, root: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     """Child rows whose foreign key has no accepted parent, per foreign key."""
     f, customers, products = _customers_products(spark, root)
-    joined = materialize(E.joined_activity(f.activity, f.customer, customers, products))
+    joined = staged(E.joined_activity(f.activity, f.customer, customers, products))
     transactions, _ = E.transactions_from(joined)
     return I.orphan_rows(joined, customers, products, transactions, E.build_product_variants(products),
                          E.build_discounts(transactions))

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.session import materialize
+from storeline.session import staged, together
 from storeline import model
 from storeline.functions.clean import (
     canonical_uuid, clean_decimal, clean_integer, clean_rating, extract_price, fit_length,
@@ -352,7 +352,7 @@ def build_warehouse(customer_feed: DataFrame, product_feed: DataFrame, activity_
     """All seven tables and the rejects of one load, as DataFrames (nothing written).
 
     The joined events feed both transactions and interactions; they are
-    checkpointed once so the join is not recomputed, and so a lost executor
+    staged once so the join is not recomputed, and so a lost executor
     re-reads them instead of re-running the join.
     """
     customers, c_rej = build_customers(customer_feed)
@@ -362,10 +362,10 @@ def build_warehouse(customer_feed: DataFrame, product_feed: DataFrame, activity_
         customers, products = customers.persist(), products.persist()
     joined = joined_activity(activity_feed, customer_feed, customers, products, options)
     if checkpoint_joined:
-        joined = materialize(joined)
-    transactions, t_rej = transactions_from(joined, numbered=numbered, lineage=lineage)
-    interactions, i_rej = interactions_from(joined, type_from_feed=options.interaction_type_from_feed,
-                                            numbered=numbered, lineage=lineage)
+        joined = staged(joined, "joined")
+    (transactions, t_rej), (interactions, i_rej) = together(
+        lambda: transactions_from(joined, numbered=numbered, lineage=lineage),
+        lambda: interactions_from(joined, type_from_feed=options.interaction_type_from_feed, numbered=numbered, lineage=lineage))
     rejects = (undated_rejects(activity_feed, lineage).unionByName(t_rej).unionByName(i_rej)
                .unionByName(c_rej, allowMissingColumns=True).unionByName(p_rej, allowMissingColumns=True))
     return Warehouse(customers, products, transactions, interactions,

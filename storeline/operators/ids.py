@@ -4,11 +4,10 @@ A global ``row_number()`` moves every row into one task, and
 ``monotonically_increasing_id()`` alone changes with the input's layout.
 Here the rows are range-partitioned on the ordering (plus a random salt
 that only spreads identical rows, which may take their ids in any order),
-sorted within each range and checkpointed to the shared folder, so the
-layout is fixed. Each row's position inside its range comes from
-``monotonically_increasing_id()`` on that fixed layout; a running sum over
-the per-range row counts (one row per range, so a bounded broadcast) gives
-each range its first id.
+sorted within each range and staged in the shared folder together with its
+range and its position there, from ``monotonically_increasing_id()``. A
+running sum over the per-range row counts (one row per range, so a bounded
+broadcast) gives each range its first id.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeline.session import materialize, shared_dir
+from storeline.session import staged
 
 _POSITION_BITS = 33  # monotonically_increasing_id: partition index << 33 | row index
 
@@ -37,18 +36,15 @@ def assign_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str = "r
     Column holding a one-row scalar expression (for example a stored maximum
     plus one). The id column comes first in the result.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     exprs = order_exprs(order_by) + [F.col("_salt")]
-    ranged = materialize(df.withColumn("_salt", F.rand(17))
-                         .repartitionByRange(n, *exprs)
-                         .sortWithinPartitions(*exprs)
-                         .drop("_salt"))
-    mid = F.monotonically_increasing_id()
-    placed = (ranged.withColumn("_mid", mid)
-              .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
-              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)))
+    ranged = staged(df.withColumn("_salt", F.rand(17))
+                    .repartitionByRange(n, *exprs)
+                    .sortWithinPartitions(*exprs)
+                    .drop("_salt")
+                    .withColumn("_place", F.monotonically_increasing_id()), "ranged")
+    placed = (ranged.withColumn("_part", F.shiftright("_place", _POSITION_BITS))
+              .withColumn("_pos", F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)))
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.withColumn(
         "_offset",

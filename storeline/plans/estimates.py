@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.session import materialize
+from storeline.session import staged
 from storeline.functions.clean import canonical_uuid
 from storeline.plans.activity import first_arrivals
 
@@ -53,7 +53,7 @@ def market_basket_pairs(transactions: DataFrame, min_support: float = 0.001) ->
     products are, so baskets first lose all others: no more than 1 / ``min_support`` times the mean basket size are left.
     """
     basket = ["customer_id", "day"]
-    bought = materialize(transactions.select("customer_id", F.to_date("purchase_date").alias("day"), "product_id").distinct())
+    bought = staged(transactions.select("customer_id", F.to_date("purchase_date").alias("day"), "product_id").distinct())
     b = F.lit(bought.select(*basket).distinct().count())
     frequent = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") / b >= min_support)
     items = (bought.join(frequent, "product_id").groupBy(*basket)

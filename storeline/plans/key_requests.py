@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeline.session import materialize
+from storeline.session import staged
 from storeline import model
 from storeline.operators import keys as K
 from storeline.plans.warehouse import layout_of, next_id, retried, staged_views, stored_tables
@@ -61,7 +61,7 @@ def _apply(store: TableStore, requests: DataFrame, actions: tuple[str, ...], cas
     resolved = _resolve(tables, requests, actions, cascades)
     removed = K.removal_counts(resolved, tables)
     moved = K.transactions_per_key(tables["transactions"])
-    outcomes = materialize(
+    outcomes = staged(
         resolved.join(removed, "request_id", "left").join(moved, ["entity", "origin"], "left")
         .select(*K.RESOLVED.fieldNames(), F.lit(cascades).alias("cascades"),
                 F.when(F.col("outcome") == "rekeyed", F.col("n")).when(F.col("outcome") == "deleted", F.col("transactions_removed")).alias("transactions"),
@@ -74,7 +74,7 @@ def _apply(store: TableStore, requests: DataFrame, actions: tuple[str, ...], cas
 
 
 def _resolve(tables, requests, actions, cascade_all):
-    return materialize(K.resolve_requests(requests, tables["customers"], tables["products"],
+    return staged(K.resolve_requests(requests, tables["customers"], tables["products"],
                                           tables["interactions"], tables["product_variants"], actions, cascade_all))
 
 

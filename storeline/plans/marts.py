@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeline.session import materialize
+from storeline.session import staged
 from storeline import model
 from storeline.functions.text import place_key
 from storeline.operators.dedup import ntz_micros
@@ -219,7 +219,7 @@ def rfm_scores(transactions: DataFrame) -> DataFrame:
     A score's position p is a dense id in the score's order, computed by the
     distributed numbering (no single-task window over all customers).
     """
-    per = materialize(transactions.groupBy("customer_id").agg(
+    per = staged(transactions.groupBy("customer_id").agg(
         F.max("purchase_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("purchase_amount_usd"), F.lit(0)).cast(REVENUE).alias("monetary")))
     ref = per.agg((F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("_ref"))

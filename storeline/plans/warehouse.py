@@ -1,7 +1,7 @@
 """The load: raw feeds to seven stored tables and two stored sales views.
 
-Tables are written parents first, each to a fresh folder, and published one
-by one through the store's manifest. Every published entry records the
+Tables are written side by side, each to a fresh folder, and published one
+by one, parents first, through the store's manifest. Every published entry records the
 *run key* of the load that made it, a digest of the input files and the
 settings. Running the load again with the same feeds finds its own run key
 on the tables already published and redoes only the rest, so a load that
@@ -17,17 +17,18 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeline.session import materialize
+from storeline.session import staged, temporary_stages, together
 from storeline import model
 from storeline.operators import entities as E
 from storeline.plans import marts as M
-from storeline.sources.csv_feeds import check_headers, read_csv_feed
+from storeline.sources.csv_feeds import check_headers, file_headers, read_csv_feed
 from storeline.sources.feeds import Feeds
 from storeline.sources.jdbc import replace_tables
 from storeline.sources.storage import Segment, StoreChanged, TableStore, with_period
@@ -36,6 +37,8 @@ REJECTS = "rejects"
 DELIVERIES = "deliveries"
 REFUSED = "refused_files"
 VERSION = "2"
+#: Tables that a load writes at the same time.
+WRITERS = 4
 
 
 class LoadInterrupted(RuntimeError):
@@ -98,23 +101,25 @@ def load_warehouse(spark: SparkSession, feeds: Feeds, out: str, interrupt_after:
     if done >= {REJECTS, DELIVERIES, *(t.name for t in model.TABLES), *model.VIEW_NAMES}:
         return load_report(store)
 
-    wh = E.build_warehouse(feeds.customer, feeds.product, feeds.activity, options=options, lineage=True)
-    frames = wh.tables()
-    published = 0
-    frames[REJECTS] = wh.rejects
-    frames[DELIVERIES] = delivered(feeds.activity)
-    for name in [REJECTS, DELIVERIES] + [t.name for t in model.TABLES]:
-        if name in done:
-            continue
-        df = frames[name]
-        if name == "discounts":
+    due = [name for name in (REJECTS, DELIVERIES, *(t.name for t in model.TABLES)) if name not in done]
+    with temporary_stages(spark):
+        wh = E.build_warehouse(feeds.customer, feeds.product, feeds.activity, options=options, lineage=True)
+        frames = {**wh.tables(), REJECTS: wh.rejects, DELIVERIES: delivered(feeds.activity)}
+
+        def write(name: str) -> dict:
             # Discounts come from the transactions this run stored.
-            df = E.build_discounts(store.read("transactions"), options.no_code_values)
-        entry = _write(store, name, df, key, partitioned=(name == "transactions")) | {"options": asdict(options)}
-        if interrupt_after is not None and published >= interrupt_after:
-            raise LoadInterrupted(f"stopped before publishing {name}")
-        store.publish({name: entry})
-        published += 1
+            df = E.build_discounts(store.read("transactions"), options.no_code_values) if name == "discounts" else frames[name]
+            return _write(store, name, df, key, partitioned=(name == "transactions")) | {"options": asdict(options)}
+
+        with ThreadPoolExecutor(WRITERS) as pool:
+            written = {name: pool.submit(write, name) for name in due[:None if interrupt_after is None else interrupt_after + 1] if name != "discounts"}
+            for published, name in enumerate(due):
+                entry = write(name) if name == "discounts" else written[name].result()
+                if interrupt_after is not None and published >= interrupt_after:
+                    raise LoadInterrupted(f"stopped before publishing {name}")
+                store.publish({name: entry})
+        wh.customers.unpersist()
+        wh.products.unpersist()
     refresh_sales_views(store, run=key, skip_if_run=True)
     return load_report(store)
 
@@ -152,7 +157,8 @@ def staged_views(store: TableStore, tables: dict[str, DataFrame], run: str | Non
         "top_selling_products": M.top_selling_products(tables["transactions"], tables["products"], ordered=False),
         "customer_sales_summary": M.customer_sales_summary(tables["customers"], tables["transactions"]),
     }
-    return {name: TableStore.entry_of([store.stage(name, df)], _schema_json(df), run=run) for name, df in views.items()}
+    segments = together(*(lambda name=name, df=df: store.stage(name, df) for name, df in views.items()))
+    return {name: TableStore.entry_of([segment], _schema_json(df), run=run) for (name, df), segment in zip(views.items(), segments)}
 
 
 def view_report(store: TableStore) -> DataFrame:
@@ -247,7 +253,7 @@ def append_activity(store: TableStore, customer_feed: DataFrame, activity: DataF
 
 def _append_activity(store: TableStore, customer_feed: DataFrame, activity: DataFrame) -> DataFrame:
     base, options = store.sequence(), stored_options(store)
-    fresh = materialize(activity.join(store.read(DELIVERIES), ["source_file", "delivered_at"], "left_anti"))
+    fresh = staged(activity.join(store.read(DELIVERIES), ["source_file", "delivered_at"], "left_anti"))
     if fresh.isEmpty():
         return view_report(store).select("view_name", F.lit(0).cast("bigint").alias("rows_changed"),
                                          "row_count", "total_count")
@@ -267,11 +273,11 @@ def layout_of(name: str) -> dict:
 def activity_rows(store: TableStore, activity: DataFrame, customer_feed: DataFrame, customers: DataFrame,
                   products: DataFrame, options: E.LoadOptions) -> dict[str, DataFrame]:
     """What activity lines add to each stored table, numbered after all stored rows."""
-    joined = materialize(E.joined_activity(activity, customer_feed, customers, products, options))
+    joined = staged(E.joined_activity(activity, customer_feed, customers, products, options))
     transactions, t_rej = E.transactions_from(joined, next_id(store, "transactions", "transaction_id"), lineage=True)
     interactions, i_rej = E.interactions_from(joined, next_id(store, "interactions", "interaction_id"),
                                               options.interaction_type_from_feed, lineage=True)
-    transactions = materialize(with_period(transactions))
+    transactions = staged(with_period(transactions))
     return {
         "transactions": transactions, "interactions": interactions,
         "discounts": E.build_discounts(transactions, options.no_code_values),
@@ -318,7 +324,7 @@ def incremental_views(store: TableStore, new_transactions: DataFrame, customers:
     entries, reports = {}, []
     for name, df, total in (("top_selling_products", top, "total_sales"),
                             ("customer_sales_summary", summ, "total_transactions")):
-        df = materialize(df)
+        df = staged(df)
         body = df.drop("_changed")
         seg = store.stage(name, body)
         entries[name] = TableStore.entry_of([seg], _schema_json(body))
@@ -339,9 +345,10 @@ def load_from_csv(spark: SparkSession, customers: str, products: str, activity:
     folders = {"customer_feed": customers, "product_feed": products, "activity_feed": activity}
     feeds, refused = [], None
     for feed, folder in folders.items():
-        df = read_csv_feed(spark, feed, folder)
+        headers = staged(file_headers(spark, folder), "headers")
+        df = read_csv_feed(spark, feed, folder, headers)
         feeds.append(df.select(*(F.nullif(c, F.lit("")).alias(c) if t == "string" else c for c, t in df.dtypes)))
-        bad = check_headers(spark, feed, folder).where("status = 'rejected'").select("file_name", "feed", "missing")
+        bad = check_headers(spark, feed, folder, headers).where("status = 'rejected'").select("file_name", "feed", "missing")
         refused = bad if refused is None else refused.unionByName(bad)
     report = load_warehouse(spark, Feeds(*feeds), out, options=options)
     store = TableStore(spark, out)

@@ -9,10 +9,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Folders staged since the innermost ``temporary_stages`` began; None outside of any.
+_STAGES: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables, set if the session lacks one."""
@@ -61,29 +68,34 @@ def staged(df: DataFrame, label: str = "stage") -> DataFrame:
     re-runs the plan that made the rows.
     """
     path = fresh_dir(df.sparkSession, label)
+    if (stages := _STAGES.get()) is not None:
+        stages.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end what ``staged`` writes meanwhile, for jobs that have stored their outcome by then."""
+    token = _STAGES.set([])
+    try:
+        yield
+    finally:
+        for path in _STAGES.get():
+            fs, hpath = hadoop_fs(spark, path)
+            fs.delete(hpath, True)
+        _STAGES.reset(token)
+
+
+def together(*steps: Callable[[], object]) -> list:
+    """The outcomes of independent steps run at the same time, so that one's last tasks don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [x.result() for x in [pool.submit(copy_context().run, step) for step in steps]]
+
+
 def broadcast_if_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
     """A staged table of a few narrow columns, marked for broadcast if it has no more than ``rows`` rows.
 
     A larger one is returned as it is, and Spark shuffles both sides of the join.
     """
     return F.broadcast(df) if df.count() <= rows else df
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder, computing it once.
-
-    A checkpoint alone computes the plan twice (once to count, once to write
-    the files); persisting first lets the write read the cached blocks. The
-    result reads the checkpoint files, so a lost executor never re-runs the
-    plan that produced them.
-    """
-    from pyspark import StorageLevel
-    shared_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
