@@ -7,10 +7,12 @@ import random
 
 from pyspark.sql import functions as F
 
+from storeline.operators import entities as E
 from storeline.operators.dedup import expand_counts, keep_first
-from storeline.operators.ids import assign_ids
+from storeline.operators.ids import assign_ids, number_in_time
 from storeline.operators.keys import rekey_chains, resolve_requests
 from storeline.operators.sequence import sessionize, with_previous
+from storeline.sources.feeds import load_feeds
 
 
 def _sort_key(row):
@@ -155,3 +157,28 @@ def test_history_merge_equals_rebuild(spark, small):
         obs, hist = H.merge_customer_history(obs, hist, part)
     rebuilt = H.customer_history(feed)
     assert sorted(map(_sort_key, hist.collect())) == sorted(map(_sort_key, rebuilt.collect()))
+
+
+def test_numbering_in_time_equals_general_numbering(spark):
+    """A third of the rows at one time, NULL and extreme integers, copies, and NULLs in the other columns."""
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 97 * 60)).cast("timestamp_ntz")
+    n = F.when(F.col("id") % 11 == 0, None).when(F.col("id") % 13 == 0, 2**31 - 1).when(F.col("id") % 17 == 0, -2**31).otherwise(F.col("id") % 501).cast("int")
+    rows = spark.range(6000).select(at.alias("at"), n.alias("n"), F.when(F.col("id") % 5 != 0, F.col("id") % 7).alias("v"))
+    order = ["at", "n", "v"]
+    for start, slots in ((1, 50), (8, 1)):
+        got = number_in_time(rows, order, "row_id", start, slots)
+        want = assign_ids(rows, order, "row_id", start)
+        assert got.columns == want.columns
+        assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == sorted(map(tuple, want.collect()), key=lambda r: r[0])
+    assert number_in_time(rows.limit(0), order, "row_id").count() == 0
+
+
+def test_events_are_not_shuffled_by_product(spark, small):
+    f = load_feeds(spark, small)
+    joined = E.joined_activity(f.activity, f.customer, E.build_customers(f.customer)[0], E.build_products(f.product)[0])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(customer_id" in plan and "hashpartitioning(product_id" not in plan
