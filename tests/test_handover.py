@@ -53,6 +53,7 @@ def test_exports_hold_all_rows_about_one_customer(spark, small):
     for name, column in (H.RAW_SOURCES | H.STORED_SOURCES).items():
         table = raw[name] if name in raw else store.read(name)
         assert found[name] == (user, table.where(F.col(column) == user).count())
+    assert len(store.read(H.EXPORTS).inputFiles()) == 1  # from eight sources
     export = store.read(H.EXPORTS).where("source = 'customers'").first()["row"]
     assert f'"customer_id":{user}' in export
 
