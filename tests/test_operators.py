@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from storeline.operators import entities as E
-from storeline.operators.dedup import expand_counts, keep_first
-from storeline.operators.ids import assign_ids, number_in_time
+from storeline.operators.dedup import expand_counts, keep_first, keep_smallest
+from storeline.operators.ids import assign_ids, number_in_time, number_parts_in_time
 from storeline.operators.keys import rekey_chains, resolve_requests
 from storeline.operators.sequence import sessionize, with_previous
 from storeline.sources.feeds import load_feeds
@@ -49,6 +51,21 @@ def test_keep_first_descending_time(spark):
     assert sorted((r["k"], r["v"]) for r in kept.collect()) == [(1, "new"), (2, "a")]
 
 
+@pytest.mark.parametrize("stage", [False, True])
+def test_keep_smallest_equals_keep_first(spark, stage):
+    rows = [(1, None, "x"), (1, "b", "y"), (1, "b", "y"), (1, "a", "z"), (1, "a", "z"), (2, None, None), (2, None, None), (None, "c", "x"), (None, "d", None)]
+    df = spark.createDataFrame(rows, "k int, v string, source string")
+    kept, dropped = keep_smallest(df, "k", "source", stage)
+    want_kept, want_dropped = keep_first(df, ["k"], df.columns)
+    assert kept.columns == df.columns and Counter(kept.collect()) == Counter(want_kept.collect())
+    assert Counter(dropped.collect()) == Counter(want_dropped.select("source").collect())
+
+
+def test_products_are_shuffled_whole_only_once(spark, small):
+    kept, _ = E.build_products(load_feeds(spark, small).product)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_expand_counts(spark):
     df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 250_001)], "v string, n long")
     got = expand_counts(df, "n").groupBy("v").count().collect()
@@ -173,6 +190,26 @@ def test_numbering_in_time_equals_general_numbering(spark):
     assert number_in_time(rows.limit(0), order, "row_id").count() == 0
 
 
+def test_parts_are_numbered_like_tables_of_their_own(spark):
+    at = F.timestamp_seconds(1_600_000_000 + F.col("id") % 40 * 3600).cast("timestamp_ntz")
+    n = F.when(F.col("id") % 11 != 0, F.col("id") % 90 - 45).cast("int")
+    rows = spark.range(3000).select(at.alias("at"), n.alias("n"), (F.col("id") * 7919 % 3001).alias("v"), (F.col("id") % 4).alias("kind"))
+    parts = {"a": (F.col("kind") > 0, ["at", "n", "v"], 1), "b": (F.col("kind") < 2, ["at", "n", F.col("v").desc()], 9)}
+    got = number_parts_in_time(rows, rows.where("v % 3 = 0"), parts, ("at", "n"), 30)
+    assert got.count() == 3000
+    for name, (chosen, order, start) in parts.items():
+        want = assign_ids(rows.where(chosen), order, name, start)
+        assert sorted(map(tuple, got.where(f"{name} is not null").select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+    assert number_parts_in_time(rows.limit(0), rows.limit(0), parts, ("at", "n")).count() == 0
+
+
+def test_loaded_facts_are_not_shuffled_again_for_their_ids(spark, small):
+    f = load_feeds(spark, small)
+    built = E.build_warehouse(f.customer, f.product, f.activity, lineage=True)
+    for facts in (built.transactions, built.interactions):
+        assert "Exchange" not in facts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_events_are_not_shuffled_by_product(spark, small):
     f = load_feeds(spark, small)
     joined = E.joined_activity(f.activity, f.customer, E.build_customers(f.customer)[0], E.build_products(f.product)[0])
