@@ -72,6 +72,17 @@ def test_audit_finds_nothing(loaded):
     assert all(r["findings"] == 0 for r in found)
 
 
+def test_only_ranges_of_ids_with_copies_are_searched_for_keys_held_twice(spark):
+    ids = spark.range(1, 100_001).selectExpr("id as transaction_id", "'A' as promo_code_used")
+    key = ["transaction_id", "promo_code_used"]
+    assert I.possible_copies(ids, key).count() == 0
+    extra = spark.createDataFrame([(40_000, "A"), (40_001, "B"), (None, "A"), (None, "A")], ids.schema.simpleString()[7:-1].replace(":", " "))
+    rows = ids.unionByName(extra)
+    found = I.duplicate_key_rows(I.possible_copies(rows, key), "discounts", key).collect()
+    assert sorted(found) == sorted(I.duplicate_key_rows(rows, "discounts", key).collect())
+    assert I.possible_copies(rows, key).count() == 32_768 + 4
+
+
 def test_views_total_every_transaction(loaded):
     store, report = loaded
     totals = {r["view_name"]: r["total_count"] for r in W.view_report(store).collect()}
