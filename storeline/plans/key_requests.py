@@ -1,7 +1,7 @@
 """Key-change jobs on a stored warehouse: deletes, re-keys and their reports.
 
 Every job reads the current tables from the store, writes the changed
-tables to new folders and publishes them, with both sales views and the request outcomes, in one
+tables to new folders (transactions and discounts only if a request changes any) and publishes them, with both sales views and the request outcomes, in one
 manifest switch, so readers move from the old warehouse to the new one at
 once and no job overwrites a table it is reading. Outcomes are kept for good with the rows they changed, and a
 request that has one is not applied again. Only one that was blocked may be, by the job that cascades to every child.
@@ -69,6 +69,8 @@ def _apply(store: TableStore, requests: DataFrame, actions: tuple[str, ...], cas
         .fillna(0, ["transactions", "discounts"]))
     changed = K.apply_key_map(tables, K.key_map(resolved), cascade_all=cascades)
     names = [t.name for t in model.TABLES] if cascades else ["customers", "products", "transactions", "discounts"]
+    if not outcomes.agg(F.sum("transactions")).first()[0]:  # no stored transaction has a changed key, nor has its discount
+        names = [x for x in names if x not in ("transactions", "discounts")]
     _publish(store, changed, names, outcomes, base)
     return outcomes.unionByName(earlier)
 

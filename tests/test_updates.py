@@ -203,3 +203,24 @@ def test_damaged_tables_are_mended(spark, feeds, full):
     assert not (before & damaged) - now
     assert min(x[0] for x in now - damaged) > max(x[0] for x in damaged)
     assert all(tuple(r)[1:3] == (0, 0) for r in U.reconcile_warehouse(store, feeds).collect())
+
+
+def test_requests_that_change_no_transaction_leave_its_files_as_they_are(spark, small):
+    feeds = load_feeds(spark, small)
+    idle, busy = (r[0] for r in feeds.activity.join(feeds.customer, F.col("user_id") == F.col("customer_id"), "left_semi")
+                  .groupBy("user_id").count().orderBy("count", "user_id").limit(2).collect())
+    store = TableStore(spark, fresh_dir(spark, "idle"))
+    W.load_warehouse(spark, Feeds(feeds.customer, feeds.product, feeds.activity.where(F.col("user_id") != idle)), store.root)
+    before, rows = {x: store.entry(x)["segments"] for x in model.TABLE_BY_NAME}, facts(store)
+
+    def delete(number, key):
+        return spark.createDataFrame([(number, "customer", "delete", str(key), None, dt.datetime(2024, 2, 1))],
+                                     "request_id bigint, entity string, action string, old_key string, new_key string, requested_at timestamp_ntz")
+
+    assert [r["outcome"] for r in KR.cascade_delete(store, delete(1, idle)).collect()] == ["deleted"]
+    assert {x for x in before if store.entry(x)["segments"] != before[x]} == {"customers", "products"}
+    assert store.read("customers").where(F.col("customer_id") == idle).isEmpty() and facts(store) == rows
+    KR.apply_key_requests(store, delete(2, busy))
+    assert store.entry("transactions")["segments"] != before["transactions"]
+    assert store.read("transactions").where(F.col("customer_id") == busy).isEmpty()
+    assert store.read("discounts").where(F.col("customer_id") == busy).isEmpty()
