@@ -16,6 +16,16 @@ TRANSACTION_LAYOUT = ("period", "customer_id", "product_id", "transaction_id")
 IDS = {"transactions": "transaction_id", "interactions": "interaction_id"}
 
 
+#: How much of the old files goes into a new one.
+FILE_BYTES = 128 << 20
+
+
+def files_for(rows: DataFrame) -> int:
+    """How many files of about ``FILE_BYTES`` hold what the files behind ``rows`` do; only their listing is read."""
+    sizes = rows.sparkSession.read.format("binaryFile").load(rows.inputFiles()).select("length")
+    return -(-(sizes.agg({"length": "sum"}).first()[0] or 1) // FILE_BYTES)
+
+
 def compact_warehouse(store: TableStore, files: int | None = None) -> DataFrame:
     """Compact every table and view that was appended to or has withdrawn rows, and lay transactions out by customer; one row per table.
 
@@ -39,7 +49,7 @@ def _compact(store: TableStore, files: int | None) -> DataFrame:
             rows = rows.repartitionByRange(*([files] if files else []), *layout)
             segment = store.stage(name, rows, partition_by=layout[0], sort_within=tuple(layout[1:]))
         else:
-            segment = store.stage(name, rows.hint("rebalance"))
+            segment = store.stage(name, rows.coalesce(files_for(rows)))
         extra = {k: v for k, v in entry.items() if k not in ("segments", "schema")} | {"layout": layout}
         if name in IDS:  # ids of rows that go for good aren't given again
             extra["last_id"] = W.next_id(store, name, IDS[name]) - 1

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from storeline.plans import compaction as C
 from storeline.plans import profile as P
 from storeline.plans import warehouse as W
 from storeline.plans.compaction import compact_warehouse
@@ -52,6 +53,20 @@ def test_compaction_keeps_visible_rows_and_lets_lookups_skip_files(spark):
     assert store.sequence() == sequence
 
 
+def test_small_files_are_joined_without_a_shuffle(spark, monkeypatch):
+    store, parts = TableStore(spark, fresh_dir(spark, "small-files")), [spark.range(i * 1000, i * 1000 + 1000, 1, 3) for i in range(4)]
+    store.publish({"others": TableStore.entry_of([store.stage("others", x) for x in parts], parts[0].schema.json())})
+    assert C.files_for(store.read("others")) == 1
+    compact_warehouse(store)
+    written = store.read("others")
+    assert len(written.inputFiles()) == 1
+    ids = [r[0] for r in written.collect()]
+    assert sorted(ids) == list(range(4000))
+    assert sum(b != a + 1 for a, b in zip(ids, ids[1:])) < 12  # the twelve old files follow each other whole; a shuffle would mix their rows
+    monkeypatch.setattr(C, "FILE_BYTES", 1000)
+    assert C.files_for(written) > 1
+
+
 def test_profiles_of_deliveries_add_up(spark, odd):
     feeds = load_feeds(spark, odd).by_name()
     late = F.coalesce(F.col("delivered_at") >= F.lit("2023-06-01").cast("timestamp_ntz"), F.lit(True))
